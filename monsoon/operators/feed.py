@@ -49,16 +49,19 @@ def decode_records(
     schema: T.StructType = DOCUMENT_SCHEMA,
     extra: bool = False,
     keep_raw: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Parse, flatten, convert and validate every record.
 
     ``extra`` adds the raw ``sys.country`` code (``raw_code``), the document's
     catalogue id (``city_id``) and its UTC offset (``offset_seconds``).
-    ``keep_raw`` adds the value as text (``raw``).
+    ``keep_raw`` adds the value as text (``raw``); ``carry`` passes input
+    columns through unchanged.
     """
     names = name_map(regions)
     text = value_text(F.col("value"))
     parsed = records.select(
+        *carry,
         "topic",
         "partition",
         "offset",
@@ -67,7 +70,7 @@ def decode_records(
         *([text.alias("raw")] if keep_raw else []),
     )
     doc = F.col("_doc")
-    cols = ["topic", "partition", "offset", "publish_time", *flatten_document(doc, names)]
+    cols = [*carry, "topic", "partition", "offset", "publish_time", *flatten_document(doc, names)]
     if extra:
         cols += [
             doc["sys"]["country"].alias("raw_code"),
