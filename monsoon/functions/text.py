@@ -10,17 +10,18 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _nfc(names: pd.Series) -> pd.Series:
     import unicodedata
 
     return names.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _normalised(names: pd.Series) -> pd.Series:
     import unicodedata
 

@@ -93,3 +93,41 @@ def read_table_rows(spark: SparkSession, path: str, schema: T.StructType | None
         return spark.read.schema(full).option("basePath", f"{path}/data").parquet(f"{path}/data")
     except AnalysisException:
         return spark.createDataFrame([], full)
+
+
+# Versioned tables: a whole-table state (such as one row per city) rewritten
+# per batch.  Version ``n`` lives in ``data/version=<n>``; ``_versions`` lists
+# committed versions.  A batch builds on the newest version below its own
+# number, so replaying a batch rebuilds the same version.
+
+VERSION_SCHEMA = T.StructType([T.StructField("committed", T.BooleanType()), T.StructField("version", T.LongType())])
+
+
+def latest_version_before(spark: SparkSession, path: str, version: int) -> int | None:
+    try:
+        ledger = spark.read.schema(VERSION_SCHEMA).parquet(f"{path}/_versions")
+    except AnalysisException:
+        return None
+    return ledger.filter(F.col("version") < F.lit(version)).agg(F.max("version")).first()[0]
+
+
+def read_version(spark: SparkSession, path: str, version: int, schema: T.StructType) -> DataFrame:
+    full = T.StructType(list(schema.fields) + [T.StructField("version", T.LongType())])
+    return (spark.read.schema(full).option("basePath", f"{path}/data").parquet(f"{path}/data")
+            .filter(F.col("version") == F.lit(version)).drop("version"))
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    spark = df.sparkSession
+    (df.withColumn("version", F.lit(version).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(f"{path}/data"))
+    mark = spark.createDataFrame([(True, int(version))], VERSION_SCHEMA)
+    (mark.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("version").parquet(f"{path}/_versions"))
+
+
+def read_latest_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    v = latest_version_before(spark, path, 1 << 62)
+    if v is None:
+        return spark.createDataFrame([], schema)
+    return read_version(spark, path, v, schema)
