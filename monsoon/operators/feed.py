@@ -66,7 +66,10 @@ def decode_records(
         "partition",
         "offset",
         F.col("timestamp").alias("publish_time"),
-        parse_document(text, _with_extra_fields(schema, extra)).alias("_doc"),
+        # The parsed document comes out of a one-element generator: filters on
+        # its fields stay above it, so each document is parsed exactly once
+        # instead of once per field a filter or projection mentions.
+        F.explode(F.array(parse_document(text, _with_extra_fields(schema, extra)))).alias("_doc"),
         *([text.alias("raw")] if keep_raw else []),
     )
     doc = F.col("_doc")

@@ -10,7 +10,7 @@ from monsoon.functions.documents import DOCUMENT_SCHEMA
 from monsoon.functions.regions import collect_regions
 from monsoon.operators.dedup import first_by
 from monsoon.operators.feed import OBSERVATION_KEY, decode_records, subscribed, valid
-from monsoon.sources.tables import read_table
+from monsoon.sources.tables import read_table, spread
 
 RECORD_COLUMNS = ("topic", "partition", "offset", "timestamp", "value")
 PUBLISH_ORDER = ("publish_time", "partition", "offset")
@@ -18,7 +18,8 @@ MEASURES = ("temperature", "humidity", "wind_speed")
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "weather_messages", *RECORD_COLUMNS)
+    """The message log, spread over the cores when its files give few splits."""
+    return spread(read_table(spark, tables_dir, "weather_messages", *RECORD_COLUMNS))
 
 
 def region_rows(spark: SparkSession, tables_dir: str) -> list[tuple[str, str, str]]:

@@ -17,3 +17,18 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(*columns) if columns else df
+
+
+def spread(df: DataFrame, floor: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A large table already arrives in many splits and is returned unchanged
+    (no shuffle); a table stored as one or two big row groups is
+    round-robin repartitioned so that costly per-row work after the scan
+    (JSON parsing) uses every core.
+    """
+    spark = df.sparkSession
+    floor = floor or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < floor:
+        return df.repartition(floor)
+    return df
