@@ -1,9 +1,9 @@
 -- Least-squares temperature trend per city with at least 48 observations.
 WITH dedup AS (
     SELECT topic, city_name, country, time,
-        arg_min(temperature, (publish_time, "partition", "offset")) AS temperature,
-        arg_min(humidity, (publish_time, "partition", "offset")) AS humidity,
-        arg_min(wind_speed, (publish_time, "partition", "offset")) AS wind_speed
+        arg_min_null(temperature, (publish_time, "partition", "offset")) AS temperature,
+        arg_min_null(humidity, (publish_time, "partition", "offset")) AS humidity,
+        arg_min_null(wind_speed, (publish_time, "partition", "offset")) AS wind_speed
     FROM decoded WHERE reason IS NULL
     GROUP BY topic, city_name, country, time
 ),
