@@ -2,10 +2,11 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task,
 and ``monotonically_increasing_id()`` is not dense.  Here rows are split into
-``buckets`` by a deterministic function of their order key, numbered inside
-each (group, bucket) with a window, and shifted by the running total of the
-bucket sizes before them.  The bucket-size table has at most ``groups x
-buckets`` rows, so broadcasting it is bounded; ``group`` must therefore be a
+``buckets`` (by default the session's shuffle partition count) by a
+deterministic function of their order key, numbered inside each (group,
+bucket) with a window, and shifted by the running total of the bucket sizes
+before them.  The bucket-size table has at most ``groups x buckets`` rows,
+so broadcasting it is bounded; ``group`` must therefore be a
 low-cardinality column such as a target table.  Ids do not depend on the
 number of partitions or tasks.
 """
@@ -14,23 +15,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
-DEFAULT_BUCKETS = 64
+from monsoon.session import use_checkpoint_root
+
+MIN_BUCKETS = 8
+
+
+def default_buckets(spark) -> int:
+    """As many buckets as the session shuffles into, so each bucket's window
+    stays about one shuffle partition in size whatever the data size."""
+    return max(MIN_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def _range_bucket(df: DataFrame, lead: str, buckets: int) -> Column:
     """Bucket number that rises with ``lead``: the count of sampled quantile
-    boundaries strictly below the value.  Boundaries are computed once."""
+    boundaries strictly below the value, found by binary search over the
+    boundaries (computed once, at most ``buckets - 1`` numbers)."""
     probs = [i / buckets for i in range(1, buckets)]
     numeric = df.select(F.col(lead).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
     bounds = sorted(set(numeric.approxQuantile("_x", probs, 0.001))) if probs else []
     if not bounds:
         return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    x = F.col(lead).cast("double")
-    return F.coalesce(F.size(F.filter(arr, lambda b: b < x)), F.lit(0))
+
+    @pandas_udf(T.IntegerType())
+    def position(x: pd.Series) -> pd.Series:
+        import numpy as np
+
+        edges = np.asarray(bounds, dtype="float64")
+        out = np.searchsorted(edges, x.to_numpy(dtype="float64", na_value=np.nan), side="left")
+        return pd.Series(out, dtype="int32")
+
+    return position(F.col(lead).cast("double"))
 
 
 def dense_ids(
@@ -39,8 +59,9 @@ def dense_ids(
     group: Sequence[str] = (),
     start: Column | None = None,
     out: str = "id",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     ordered: bool = False,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``out`` = ``start`` + 1, 2, ... n within each ``group``.
 
@@ -49,14 +70,23 @@ def dense_ids(
     otherwise which row gets which id is fixed by a hash of ``order``.
     ``start`` is a column of the input (for example the largest id already
     stored for the row's group); it defaults to 0.
+
+    The numbered rows are read twice (for bucket sizes and for the ids).
+    With ``materialize`` they are written once to the checkpoint folder so
+    the input is not computed twice; pass False when the input is already
+    cached (a micro-batch).
     """
     group = list(group)
+    buckets = buckets or default_buckets(df.sparkSession)
     if ordered:
         bucket = _range_bucket(df, order[0], buckets)
     else:
         bucket = F.pmod(F.xxhash64(*order), F.lit(buckets))
     w = Window.partitionBy(*group, "_bk").orderBy(*order)
     numbered = df.withColumn("_bk", bucket.cast("int")).withColumn("_rn", F.row_number().over(w))
+    if materialize:
+        use_checkpoint_root(df.sparkSession)
+        numbered = numbered.checkpoint()
     sizes = numbered.groupBy(*group, "_bk").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(*group).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*group, "_bk", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))

@@ -13,7 +13,7 @@ from monsoon.operators.contract import STORED_COLUMNS
 from monsoon.operators.dedup import first_by
 from monsoon.operators.feed import decode_records
 from monsoon.plans import common
-from monsoon.session import new_work_dir
+from monsoon.session import new_work_dir, use_checkpoint_root
 from monsoon.sources.tables import read_table
 from monsoon.sources.topics import publish_to_log
 from monsoon.streaming import etl
@@ -150,7 +150,9 @@ def end_to_end_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         "request_id", "topic", F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
         F.lit(None).cast("timestamp").alias("timestamp"), "value",
     )
-    decoded = decode_records(records, common.region_rows(spark, tables_dir), keep_raw=True, carry=("request_id",))
+    # Loaded per target and returned: decode the messages once.
+    use_checkpoint_root(spark)
+    decoded = decode_records(records, common.region_rows(spark, tables_dir), keep_raw=True, carry=("request_id",)).checkpoint()
     routes = [
         etl.Route(r.topic, r.table, r.quarantine, r.profile, r.checkpoint, r.trigger, r.writers, order=("request_id",))
         for r in etl.routes_under(root)

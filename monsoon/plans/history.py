@@ -14,7 +14,7 @@ from monsoon.operators.ids import dense_ids
 from monsoon.operators.readings import with_acceptance
 from monsoon.plans import common
 from monsoon.plans.common import finite
-from monsoon.session import new_work_dir
+from monsoon.session import new_work_dir, use_checkpoint_root
 from monsoon.sources import targets
 from monsoon.sources.tables import read_table
 
@@ -96,6 +96,10 @@ def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         *HISTORY_KEY, "id",
         *[F.when(from_msg, F.col("m_" + c)).otherwise(F.col(c)).alias(c) for c in MEASURES],
     )
+    # Kept keys and new keys both come from the merge; write it once instead
+    # of parsing and merging the whole feed for each branch.
+    use_checkpoint_root(spark)
+    resolved = resolved.checkpoint()
     old = resolved.filter(F.col("id").isNotNull())
     new = resolved.filter(F.col("id").isNull()).drop("id").withColumn("_tus", ntz_micros(F.col("time")))
     top = _max_history_id(spark, tables_dir)

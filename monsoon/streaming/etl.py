@@ -98,7 +98,7 @@ def load_batch(decoded: DataFrame, batch_id: int, route: Route, replace: bool =
         if stored or replace:
             base = targets.last_id_before(spark, route.table, batch_id)
             good = conform_types(batch.filter(F.col("reason").isNull()), route.profile, keep=route.order)
-            rows = dense_ids(good, order=list(route.order), start=F.lit(base)).select("id", *STORED_COLUMNS)
+            rows = dense_ids(good, order=list(route.order), start=F.lit(base), materialize=False).select("id", *STORED_COLUMNS)
             targets.write_batch(rows, route.table, batch_id, writers=route.writers, replace=replace)
             targets.record_last_id(spark, route.table, batch_id, base + stored)
         if rejected or replace:
