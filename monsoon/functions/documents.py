@@ -106,3 +106,9 @@ def reject_reason(city_name: Column, country: Column, time: Column) -> Column:
         .when(F.char_length(city_name) > MAX_TEXT_CHARS, F.lit("city_name_too_long"))
         .when(F.char_length(country) > MAX_TEXT_CHARS, F.lit("country_too_long"))
     )
+
+
+def encode_json(document: Column) -> Column:
+    """A struct serialised as UTF-8 JSON bytes.  Non-ASCII text is written as
+    is (not escaped) and NULL fields are written as ``null``."""
+    return F.to_json(document, {"ignoreNullFields": "false"}).cast("binary")

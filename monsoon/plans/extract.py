@@ -158,8 +158,7 @@ def end_to_end_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         for r in etl.routes_under(root)
     ]
     etl.create_targets(spark, routes)
-    for r in routes:
-        etl.load_batch(decoded.filter(F.col("topic") == r.topic), 0, r)
+    etl.in_parallel([lambda r=r: etl.load_batch(decoded.filter(F.col("topic") == r.topic), 0, r) for r in routes])
     stored = decoded.filter(F.col("reason").isNull())
     sea = F.col("topic") == F.lit(SOUTHEAST_ASIA)
     measures = [

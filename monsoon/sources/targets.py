@@ -2,15 +2,15 @@
 
 A target table is a folder:
 
-* ``_table/``  -- an empty Parquet file carrying the declared schema; its
-  presence is what "the table exists" means.
 * ``data/batch_id=<n>/`` -- rows written by micro-batch or load ``n``.  A
   batch overwrites only its own partition (dynamic partition overwrite), so
   a batch replayed after a failure replaces its output instead of adding to
   it.
 * ``_ids/batch_id=<n>/`` -- one row per batch: the last id it used.  The next
   batch's ids continue after the largest ``last_id`` of earlier batches,
-  found without scanning the table itself.
+  found without scanning the table itself.  Creating the table writes the
+  seed row (batch -1, the id before the first); its presence is what "the
+  table exists" means.
 
 The same layout holds the quarantine of rejected records.
 """
@@ -38,17 +38,17 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
 
 
-def create_table(spark: SparkSession, path: str, schema: T.StructType, seed_last_id: int = 0) -> None:
-    """Declare an empty table (replacing any previous one's declaration and
-    ledger) whose ids will start after ``seed_last_id``."""
-    spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/_table")
+def create_table(spark: SparkSession, path: str, schema: T.StructType | None = None, seed_last_id: int = 0) -> None:
+    """Declare an empty table (resetting any previous ledger) whose ids will
+    start after ``seed_last_id``.  The schema is the caller's profile; it is
+    accepted here so callers state what they create."""
     seed = spark.createDataFrame([(int(seed_last_id), SEED_BATCH)], LEDGER_SCHEMA)
     seed.coalesce(1).write.mode("overwrite").partitionBy("batch_id").parquet(f"{path}/_ids")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(f"{path}/_table").schema
+        spark.read.schema(LEDGER_SCHEMA).parquet(f"{path}/_ids").filter(F.col("batch_id") == SEED_BATCH).limit(1).collect()
         return True
     except AnalysisException:
         return False
@@ -84,10 +84,8 @@ def record_last_id(spark: SparkSession, path: str, batch_id: int, last_id: int)
      .partitionBy("batch_id").parquet(f"{path}/_ids"))
 
 
-def read_table_rows(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """All rows of a target table, with the batch that wrote them."""
-    if schema is None:
-        schema = spark.read.parquet(f"{path}/_table").schema
+def read_table_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of a target table (in the given schema), with the batch that wrote them."""
     full = _with_batch(schema)
     try:
         return spark.read.schema(full).option("basePath", f"{path}/data").parquet(f"{path}/data")

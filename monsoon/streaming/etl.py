@@ -23,6 +23,7 @@ when either query stops or fails.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,11 +80,23 @@ def routes_under(root: str, triggers: dict[str, str] | None = None) -> list[Rout
     ]
 
 
+def in_parallel(tasks: Sequence) -> list:
+    """Run independent Spark actions (callables) concurrently from threads, so
+    small jobs on different tables overlap instead of queueing."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def create_targets(spark: SparkSession, routes: Sequence[Route], seed_last_ids: dict[str, int] | None = None) -> None:
     """Declare (or reset) each route's table and quarantine."""
+    tasks = []
     for r in routes:
-        targets.create_table(spark, r.table, r.profile.schema, (seed_last_ids or {}).get(r.topic, 0))
-        targets.create_table(spark, r.quarantine, QUARANTINE_SCHEMA)
+        seed = (seed_last_ids or {}).get(r.topic, 0)
+        tasks.append(lambda r=r, seed=seed: targets.create_table(spark, r.table, r.profile.schema, seed))
+        tasks.append(lambda r=r: targets.create_table(spark, r.quarantine, QUARANTINE_SCHEMA))
+    in_parallel(tasks)
 
 
 def load_batch(decoded: DataFrame, batch_id: int, route: Route, replace: bool = False) -> dict[str, int]:

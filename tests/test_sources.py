@@ -87,3 +87,32 @@ def test_target_batches_replace_themselves(spark):
     targets.write_batch(spark.createDataFrame([(13, "c")], schema), path, 1)
     assert sorted(r["id"] for r in targets.read_table_rows(spark, path, schema).collect()) == [11, 12, 13]
     assert targets.read_table_rows(spark, path, schema).filter(F.col("batch_id") == 1).count() == 1
+
+
+def test_catalog_json_array(spark):
+    from monsoon.operators.extract import catalog_entries
+    from monsoon.sources.catalog import read_catalog_json
+
+    folder = tempfile.mkdtemp(prefix="run-catalog-")
+    # A made-up catalogue: repeated names, a missing country, a missing name, extra fields.
+    text = """[
+      {"id": 1, "name": "Hà Nội", "country": "VN", "coord": {"lon": 105.8, "lat": 21.0}, "extra": 1},
+      {"id": 2, "name": "Hà Nội", "country": "VN"},
+      {"id": 3, "name": "Nowhere"},
+      {"id": 4, "country": "JP"},
+      {"id": 5, "name": "Beijing", "country": "CN", "state": "BJ"}
+    ]"""
+    with open(os.path.join(folder, "city.list.json"), "w", encoding="utf-8") as f:
+        f.write(text)
+    df = read_catalog_json(spark, folder)
+    assert df.count() == 5
+    rows = catalog_entries(df).orderBy("city_id").collect()
+    assert [(r["city_id"], r["name"], r["country"]) for r in rows] == [(1, "Hà Nội", "VN"), (2, "Hà Nội", "VN"), (5, "Beijing", "CN")]
+
+
+def test_encode_json_keeps_text_and_nulls(spark):
+    from monsoon.functions.documents import encode_json
+
+    df = spark.createDataFrame([("Hà Nội", None, 303.65)], "name string, country string, temp double")
+    out = df.select(encode_json(F.struct("name", "country", "temp")).alias("v")).first()["v"]
+    assert bytes(out).decode("utf-8") == '{"name":"Hà Nội","country":null,"temp":303.65}'
