@@ -40,6 +40,7 @@ def _with_extra_fields(schema: T.StructType, extra: bool) -> T.StructType:
     return T.StructType(list(schema.fields) + [
         T.StructField("id", T.LongType()),
         T.StructField("timezone", T.IntegerType()),
+        T.StructField("coord", T.StructType([T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())])),
     ])
 
 
@@ -54,7 +55,8 @@ def decode_records(
     """Parse, flatten, convert and validate every record.
 
     ``extra`` adds the raw ``sys.country`` code (``raw_code``), the document's
-    catalogue id (``city_id``) and its UTC offset (``offset_seconds``).
+    catalogue id (``city_id``), its UTC offset (``offset_seconds``) and the
+    station coordinates it reports (``doc_lat``, ``doc_lon``).
     ``keep_raw`` adds the value as text (``raw``); ``carry`` passes input
     columns through unchanged.
     """
@@ -79,6 +81,8 @@ def decode_records(
             doc["sys"]["country"].alias("raw_code"),
             doc["id"].alias("city_id"),
             doc["timezone"].alias("offset_seconds"),
+            doc["coord"]["lat"].alias("doc_lat"),
+            doc["coord"]["lon"].alias("doc_lon"),
         ]
     if keep_raw:
         cols.append("raw")
