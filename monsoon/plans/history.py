@@ -10,6 +10,7 @@ from monsoon.functions.regions import SOUTHEAST_ASIA, SUBSCRIBED_TOPICS
 from monsoon.functions.times import ntz_date, ntz_micros
 from monsoon.operators.contract import PROFILES, STORED_COLUMNS, conform_types, widened
 from monsoon.operators.dedup import first_by
+from monsoon.operators.extract import assign_region, catalog_entries
 from monsoon.operators.ids import dense_ids
 from monsoon.operators.readings import with_acceptance
 from monsoon.plans import common
@@ -263,8 +264,7 @@ def stale_cities(spark: SparkSession, tables_dir: str, threshold_hours: float =
 
 def missing_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assigned catalogue cities with no valid observation in the feed (matched by document city id)."""
-    from monsoon.plans.extract import assign_region
-
-    assigned = assign_region(spark, tables_dir)
+    assigned = assign_region(catalog_entries(read_table(spark, tables_dir, "city_catalog", "city_id", "name", "country")),
+                             common.region_rows(spark, tables_dir))
     seen = common.observations(spark, tables_dir, extra=True).select("city_id").filter(F.col("city_id").isNotNull())
     return assigned.join(seen, "city_id", "left_anti")

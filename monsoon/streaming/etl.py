@@ -36,6 +36,7 @@ from monsoon.operators.contract import PROFILES, STORED_COLUMNS, TableProfile, c
 from monsoon.operators.feed import decode_records, subscribed
 from monsoon.operators.ids import dense_ids
 from monsoon.sources import targets
+from monsoon.sources.tables import spread
 
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -131,13 +132,16 @@ def start_routes(
     """Start one streaming query per route over a stream of topic records."""
     queries = []
     for r in routes:
-        decoded = decode_records(subscribed(records, [r.topic]), regions, keep_raw=True)
+        topic_records = subscribed(records, [r.topic])
 
         def write(batch_df: DataFrame, batch_id: int, route: Route = r) -> None:
-            load_batch(batch_df, batch_id, route)
+            # Decode inside the batch, after spreading a batch that arrives in
+            # fewer splits than there are cores (a source with many splits,
+            # such as Kafka with minPartitions, is left as it is).
+            load_batch(decode_records(spread(batch_df), regions, keep_raw=True), batch_id, route)
 
         writer = (
-            decoded.writeStream.foreachBatch(write)
+            topic_records.writeStream.foreachBatch(write)
             .outputMode("append")
             .queryName(f"load_{r.topic}")
             .option("checkpointLocation", r.checkpoint)
