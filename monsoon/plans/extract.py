@@ -166,3 +166,40 @@ def end_to_end_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         for m in ("temperature", "humidity", "wind_speed")
     ]
     return stored.select("request_id", F.col("topic").alias("target"), *STORED_COLUMNS[:3], *measures)
+
+
+def run_extract(
+    spark: SparkSession,
+    tables_dir: str,
+    transport,
+    api_key: str,
+    publish,
+    partitions: int = 2,
+    threads_per_task: int = 20,
+    timeout: float = 10.0,
+    rate_limit_pause: float = 10.0,
+) -> dict[str, DataFrame]:
+    """The live extract job: fetch the weather for every assigned city, keep
+    the answers (materialised once, so a retried task or a second read never
+    sends the requests again), publish every successful document to its
+    topic with ``publish(messages)``, and return the fetch log and reports.
+
+    ``publish`` takes a ``topic, value`` DataFrame -- for example
+    ``lambda m: publish_to_kafka(m, servers)`` or
+    ``lambda m: publish_to_log(m, path)``; a failed publish fails the job.
+    """
+    from monsoon.sources.http import fetch_weather
+
+    use_checkpoint_root(spark)
+    requests_df = ex.request_params(_assigned(spark, tables_dir))
+    answers = fetch_weather(
+        requests_df, transport, api_key=api_key, timeout=timeout, partitions=partitions,
+        threads_per_task=threads_per_task, rate_limit_pause=rate_limit_pause,
+    ).withColumn("outcome", ex.fetch_outcome(F.col("status_code"), F.col("body"))).checkpoint()
+    messages = answers.filter(F.col("outcome") == "ok").select("topic", F.encode(F.col("body"), "UTF-8").alias("value"))
+    publish(messages)
+    return {
+        "fetch_log": answers,
+        "processed": city_count_by_country(spark, tables_dir),
+        "dropped": answers.filter(F.col("outcome") != "ok").groupBy("topic", "outcome").agg(F.count(F.lit(1)).alias("responses")),
+    }

@@ -63,3 +63,17 @@ def test_rate_limit_pauses_without_retry(spark):
     req = spark.createDataFrame([(1, "east_asia", "Tokyo,JP", "en")], "city_id bigint, topic string, q string, lang string")
     rows = fetch_weather(req, counting, rate_limit_pause=0.01, partitions=1).collect()
     assert [r["status_code"] for r in rows] == [429]
+
+
+def test_live_extract_publishes_successes_once(spark, small, tmp_path):
+    from monsoon.plans.extract import request_params, run_extract
+    from monsoon.sources.topics import publish_to_log, read_log
+
+    log = str(tmp_path / "log")
+    out = run_extract(spark, small, transport, SECRET, lambda m: publish_to_log(m, log), rate_limit_pause=0.0)
+    fetched = out["fetch_log"].collect()
+    assert len(fetched) == request_params(spark, small).count()
+    published = read_log(spark, log).collect()
+    assert len(published) == sum(1 for r in fetched if r["outcome"] == "ok")
+    assert all(SECRET not in bytes(r["value"]).decode() for r in published)
+    assert out["processed"].count() == 14
