@@ -266,5 +266,7 @@ def missing_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assigned catalogue cities with no valid observation in the feed (matched by document city id)."""
     assigned = assign_region(catalog_entries(read_table(spark, tables_dir, "city_catalog", "city_id", "name", "country")),
                              common.region_rows(spark, tables_dir))
-    seen = common.observations(spark, tables_dir, extra=True).select("city_id").filter(F.col("city_id").isNotNull())
+    # Distinct ids first: the busy city collapses on every mapper instead of
+    # reaching one join task with all of its records.
+    seen = common.observations(spark, tables_dir, extra=True).select("city_id").filter(F.col("city_id").isNotNull()).distinct()
     return assigned.join(seen, "city_id", "left_anti")

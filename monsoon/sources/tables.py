@@ -20,15 +20,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -
 
 
 def spread(df: DataFrame, floor: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A large table already arrives in many splits and is returned unchanged
-    (no shuffle); a table stored as one or two big row groups is
-    round-robin repartitioned so that costly per-row work after the scan
-    (JSON parsing) uses every core.
+    """Spread a scan that would keep most cores idle.
+
+    A table that arrives in at least a quarter as many splits as the cluster
+    has cores is returned unchanged (no shuffle: spreading it could at most
+    quadruple the speed of the work after the scan, at the price of moving
+    every row).  A table stored as one or a few big row groups is round-robin
+    repartitioned so that costly per-row work after the scan (JSON parsing)
+    uses every core.
     """
     spark = df.sparkSession
     floor = floor or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < floor:
+    if df.rdd.getNumPartitions() * 4 <= floor:
         return df.repartition(floor)
     return df
