@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monsoon.functions.documents import MAX_TEXT_CHARS
 from monsoon.functions.text import is_padded, nfc, normalised_code, normalised_name
 from monsoon.operators.components import connected_components
 from monsoon.plans import common
+from monsoon.session import use_checkpoint_root
 from monsoon.sources.tables import read_table
 
 CATALOG_ISSUES = (
@@ -26,14 +27,14 @@ CATALOG_ISSUES = (
 # Two entries are the same place when their coordinates differ by at most this
 # many degrees in latitude and in longitude.
 LINK_DEGREES = 0.1
-# Grid cell edge: half the link distance, so any two entries in one cell are
-# linked and a cell can be joined through one representative.
-CELL_DEGREES = LINK_DEGREES / 2
-# Cells that can hold a linked entry lie within this many cells (one extra
-# for rounding at cell edges).
+# Grid cell edge.  Two cells apart is still under the link distance
+# (2 x 0.045 = 0.09), with a margin far above rounding error, so entries in
+# the same or adjacent cells are always linked without comparing them.
+CELL_DEGREES = 0.045
+# Linked entries lie at most this many cells apart (0.1 / 0.045 rounded up,
+# plus one for rounding at cell edges).
 CELL_REACH = 3
 
-
 def catalog_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(code, normalised name) pairs shared by two or more entries, with their ids."""
     c = read_table(spark, tables_dir, "city_catalog", "city_id", "name", "country").filter(
@@ -70,16 +71,7 @@ def catalog_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.selectExpr(stack).select("issue", F.col("entries").cast("bigint"))
 
 
-def catalog_place_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Entries chained together by equal code and normalised name and
-    coordinates within 0.1 degrees, closed transitively.
-
-    Entries are put on a grid of 0.05-degree cells.  All entries of one cell
-    are linked to each other, so each is tied to the cell's smallest id
-    instead of to every other entry; only distinct positions of neighbouring
-    cells are compared pairwise.  The links then go through
-    :func:`connected_components`.
-    """
+def _place_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = read_table(spark, tables_dir, "city_catalog", "city_id", "name", "country", "coord").filter(
         F.col("name").isNotNull() & F.col("country").isNotNull() & F.col("coord").isNotNull()
     )
@@ -90,28 +82,103 @@ def catalog_place_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("coord.lat").alias("lat"),
         F.col("coord.lon").alias("lon"),
     ).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    e = e.withColumn("cy", F.floor(F.col("lat") / CELL_DEGREES)).withColumn("cx", F.floor(F.col("lon") / CELL_DEGREES))
-    cell = ["code", "norm_name", "cy", "cx"]
-    reps = e.groupBy(*cell).agg(F.min("city_id").alias("rep"))
-    e = e.join(reps, cell)
-    star = e.select(F.col("city_id").alias("src"), F.col("rep").alias("dst"))
-    points = e.select(*cell, "lat", "lon", "rep").distinct()
-    offsets = [(dy, dx) for dy in range(-CELL_REACH, CELL_REACH + 1) for dx in range(-CELL_REACH, CELL_REACH + 1) if (dy, dx) != (0, 0)]
-    probe = points.select(
-        "code", "norm_name", "lat", "lon", "rep",
-        F.explode(F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in offsets])).alias("o"),
-        "cy", "cx",
-    ).select(
-        "code", "norm_name", F.col("lat").alias("plat"), F.col("lon").alias("plon"), F.col("rep").alias("prep"),
-        (F.col("cy") + F.col("o.dy")).alias("cy"), (F.col("cx") + F.col("o.dx")).alias("cx"),
+    return e.withColumn("cy", F.floor(F.col("lat") / CELL_DEGREES)).withColumn("cx", F.floor(F.col("lon") / CELL_DEGREES))
+
+
+def _offsets(corner: bool) -> list[tuple[int, int]]:
+    """Neighbour offsets in one half-plane (each unordered cell pair once)."""
+    out = []
+    for dy in range(0, CELL_REACH + 1):
+        for dx in range(-CELL_REACH, CELL_REACH + 1):
+            if dy == 0 and dx <= 0:
+                continue
+            if (abs(dy) >= 2 and abs(dx) >= 2) == corner:
+                out.append((dy, dx))
+    return out
+
+
+def _offset_array(offsets: list[tuple[int, int]]):
+    return F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in offsets])
+
+
+def catalog_place_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries chained together by equal code and normalised name and
+    coordinates within 0.1 degrees, closed transitively.
+
+    No pairs of entries are ever formed.  Entries go on a grid of
+    0.045-degree cells, grouped by code and name:
+
+    * entries of one cell, and of two adjacent cells, are always linked, so
+      each entry is tied to its cell's smallest id and adjacent cells are
+      tied to each other;
+    * cells two or three apart along one axis (at most one apart along the
+      other) are linked exactly when their facing extreme coordinates are
+      within the link distance;
+    * diagonal cells two or three apart along both axes are decided by a
+      sweep: points of both cells sorted by latitude, each point of the far
+      cell checked against the best (furthest-reaching) point of the near
+      cell seen so far.
+
+    The cell links then go through :func:`connected_components`.
+    """
+    e = _place_entries(spark, tables_dir)
+    group = ["code", "norm_name"]
+    cell = [*group, "cy", "cx"]
+    cells = e.groupBy(*cell).agg(
+        F.min("city_id").alias("rep"),
+        F.min("lat").alias("lat_lo"), F.max("lat").alias("lat_hi"),
+        F.min("lon").alias("lon_lo"), F.max("lon").alias("lon_hi"),
+    )
+    use_checkpoint_root(spark)
+    cells = cells.checkpoint()
+    star = e.join(cells.select(*cell, "rep"), cell).select(F.col("city_id").alias("src"), F.col("rep").alias("dst"))
+
+    # Cell pairs decided from the cells alone.
+    near = cells.select(*group, "rep", "lat_lo", "lat_hi", "lon_lo", "lon_hi", "cy", "cx",
+                        F.explode(_offset_array(_offsets(corner=False))).alias("o"))
+    other = cells.select(*group, F.col("cy").alias("ny"), F.col("cx").alias("nx"), F.col("rep").alias("nrep"),
+                         F.col("lat_lo").alias("nlat_lo"), F.col("lon_lo").alias("nlon_lo"), F.col("lon_hi").alias("nlon_hi"))
+    pairs = near.join(
+        other,
+        (near.code == other.code) & (near.norm_name == other.norm_name)
+        & (other.ny == near.cy + near.o.dy) & (other.nx == near.cx + near.o.dx),
     )
-    near = probe.join(points, cell).filter(
-        (F.col("prep") < F.col("rep"))
-        & (F.abs(F.col("plat") - F.col("lat")) <= F.lit(LINK_DEGREES))
-        & (F.abs(F.col("plon") - F.col("lon")) <= F.lit(LINK_DEGREES))
+    dy, dx = F.abs(F.col("o.dy")), F.abs(F.col("o.dx"))
+    r = F.lit(LINK_DEGREES)
+    linked = (
+        F.when((dy <= 1) & (dx <= 1), F.lit(True))
+        .when(dx <= 1, (F.col("nlat_lo") - F.col("lat_hi")) <= r)
+        .when(F.col("o.dx") > 0, (F.col("nlon_lo") - F.col("lon_hi")) <= r)
+        .otherwise((F.col("lon_lo") - F.col("nlon_hi")) <= r)
     )
-    cross = near.select(F.col("prep").alias("src"), F.col("rep").alias("dst")).distinct()
-    comps = connected_components(e.select(F.col("city_id").alias("id")), star.unionByName(cross))
+    cell_links = pairs.filter(linked).select(F.col("rep").alias("src"), F.col("nrep").alias("dst"))
+
+    # Diagonal cell pairs: a sweep over the points of both cells.  Coordinates
+    # are mirrored so the far cell always lies up and to the right.
+    points = e.select(*cell, "lat", "lon").distinct().join(cells.select(*cell, "rep"), cell)
+    corners = _offset_array(_offsets(corner=True))
+    sx = F.signum(F.col("o.dx"))
+    a_side = points.select(*group, "cy", "cx", F.explode(corners).alias("o"), "lat", "lon", "rep").select(
+        *group, "cy", "cx", "o", F.lit(0).alias("role"), F.col("lat").alias("y"), (sx * F.col("lon")).alias("x"),
+        "lat", "lon", "rep",
+    )
+    b_side = points.select(*group, "cy", "cx", F.explode(corners).alias("o"), "lat", "lon", "rep").select(
+        *group, (F.col("cy") - F.col("o.dy")).alias("cy"), (F.col("cx") - F.col("o.dx")).alias("cx"), "o",
+        F.lit(1).alias("role"), (F.col("lat") - r).alias("y"), (sx * F.col("lon") - r).alias("x"),
+        "lat", "lon", "rep",
+    )
+    sweep = Window.partitionBy(*group, "cy", "cx", "o").orderBy(F.col("y").desc(), F.col("role")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    best = F.max(F.when(F.col("role") == 0, F.struct(F.col("x").alias("x"), "lat", "lon", "rep"))).over(sweep)
+    swept = a_side.unionByName(b_side).withColumn("_best", best).filter(
+        (F.col("role") == 1) & F.col("_best").isNotNull() & (F.col("_best.x") >= F.col("x"))
+        & (F.abs(F.col("lat") - F.col("_best.lat")) <= r) & (F.abs(F.col("lon") - F.col("_best.lon")) <= r)
+    )
+    corner_links = swept.select(F.col("_best.rep").alias("src"), F.col("rep").alias("dst"))
+
+    edges = star.unionByName(cell_links).unionByName(corner_links)
+    comps = connected_components(e.select(F.col("city_id").alias("id")), edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").select(
         F.col("id").alias("city_id"), F.col("component").alias("cluster_id"), "cluster_size"

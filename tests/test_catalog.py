@@ -69,3 +69,27 @@ def test_chains_close_transitively(spark, tmp_path):
     )
     got = {r["city_id"]: (r["cluster_id"], r["cluster_size"]) for r in catalog_place_clusters(spark, str(tmp_path)).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 4: (1, 3), 3: (3, 1), 5: (5, 1)}
+
+
+@pytest.mark.parametrize("seed,steps,n", [(1, 120, 400), (2, 120, 400), (3, 400, 150), (4, 600, 250)])
+def test_lattice_matches_union_find(spark, tmp_path, seed, steps, n):
+    import random
+
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(n):
+        # Made-up entries on a 0.005-degree lattice: many pairs lie exactly
+        # 0.1 apart, and cells on every side and corner are occupied.
+        lat = round(10 + rnd.randrange(0, steps) * 0.005, 3)
+        lon = round(106 + rnd.randrange(0, steps) * 0.005, 3)
+        rows.append((i + 1, rnd.choice(["Tân An", "Bến Cát"]), rnd.choice(["VN", "vn "]), (lon, lat)))
+    df = spark.createDataFrame(rows, "city_id bigint, name string, country string, coord struct<lon:double,lat:double>")
+    df.write.parquet(str(tmp_path / "city_catalog.parquet"))
+    spark.createDataFrame([("VN", "Vietnam", "southeast_asia")], "country_code string, country_name string, topic string").write.parquet(
+        str(tmp_path / "region_codes.parquet")
+    )
+    want = brute_force_clusters([{"city_id": r[0], "name": r[1], "country": r[2], "coord": {"lon": r[3][0], "lat": r[3][1]}} for r in rows])
+    got = {r["city_id"]: (r["cluster_id"], r["cluster_size"]) for r in catalog_place_clusters(spark, str(tmp_path)).collect()}
+    assert got == want
+    if steps > 120:
+        assert len({c for c, _ in want.values()}) > 5
