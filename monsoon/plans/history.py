@@ -176,9 +176,11 @@ def manual_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.join(accepted.select("id", "reading_id"), "id").select("target", "id", "reading_id", *STORED_COLUMNS)
 
 
-def reload_and_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reload_and_validate(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Reset each target table (ids restart at 1), load its accepted readings,
-    and verify that the table exists and holds the row with id 1."""
+    and verify that the table exists and holds the row with id 1.  In strict
+    mode a missing table raises :class:`monsoon.sources.targets.TableMissing`
+    and a missing first row :class:`monsoon.sources.targets.RowMissing`."""
     root = new_work_dir(spark, "reload_and_validate")
     r = with_acceptance(read_table(spark, tables_dir, "manual_readings")).filter(F.col("target").isin(*SUBSCRIBED_TOPICS))
     counts = {
@@ -194,6 +196,10 @@ def reload_and_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
         targets.write_batch(conform_types(accepted, profile, keep=("id",)), path, 0)
         exists = targets.table_exists(spark, path)
         first = exists and targets.read_table_rows(spark, path, profile.schema).filter(F.col("id") == 1).limit(1).count() > 0
+        if strict and not exists:
+            raise targets.TableMissing(f"target table {t} does not exist after the reload")
+        if strict and not first:
+            raise targets.RowMissing(f"target table {t} has no row with id 1")
         report.append((t, int(counts.get((t, True), 0)), int(counts.get((t, False), 0)), exists, bool(first)))
     return spark.createDataFrame(report, "target string, loaded bigint, rejected bigint, table_exists boolean, first_row_present boolean")
 

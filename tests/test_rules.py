@@ -148,3 +148,37 @@ def test_local_time_uses_document_offset(spark, tmp_path, tz):
         assert r["local_time"] == datetime(2026, 3, 11, 3, 0) and str(r["local_date"]) == "2026-03-11"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_reload_strict_mode_raises_for_missing_first_row(spark, tmp_path):
+    from monsoon.plans import history
+    from monsoon.sources.targets import RowMissing
+
+    # Made-up readings: only east_asia has a valid one.
+    rows = [(1, "East_Asia ", "Kyoto", "Japan", "2026-03-01 05:00:00", 10.0, 50.0, 1.0, None),
+            (2, "southeast_asia", None, "Vietnam", "2026-03-01 05:00:00", 30.0, 60.0, 2.0, None)]
+    spark.createDataFrame(rows, "reading_id bigint, target string, city_name string, country string, time_text string, "
+                                "temperature double, humidity double, wind_speed double, note string").write.parquet(
+        str(tmp_path / "manual_readings.parquet"))
+    report = {r["target"]: r for r in history.reload_and_validate(spark, str(tmp_path)).collect()}
+    assert (report["east_asia"]["loaded"], report["east_asia"]["first_row_present"]) == (1, True)
+    assert (report["southeast_asia"]["loaded"], report["southeast_asia"]["rejected"]) == (0, 1)
+    assert report["southeast_asia"]["table_exists"] and not report["southeast_asia"]["first_row_present"]
+    with pytest.raises(RowMissing):
+        history.reload_and_validate(spark, str(tmp_path), strict=True)
+
+
+def test_validate_load_strict(spark, tmp_path):
+    from monsoon.plans import history
+    from monsoon.sources.targets import RowMissing
+
+    rows = [(2, "east_asia", "Kyoto", "Japan", datetime(2026, 2, 1), 1.0, 2.0, 3.0, datetime(2026, 2, 1, tzinfo=timezone.utc), 1)]
+    spark.createDataFrame(rows, "id bigint, region string, city_name string, country string, time timestamp_ntz, temperature double, "
+                                "humidity double, wind_speed double, loaded_at timestamp, batch_id bigint").write.parquet(
+        str(tmp_path / "weather_history.parquet"))
+    report = {(r["target"], r["check"]): r["passed"] for r in history.validate_load(spark, str(tmp_path), expected_ids=(1, 2)).collect()}
+    assert report == {("southeast_asia", "table_exists"): True, ("east_asia", "table_exists"): True,
+                      ("southeast_asia", "id_1_present"): False, ("east_asia", "id_1_present"): False,
+                      ("southeast_asia", "id_2_present"): False, ("east_asia", "id_2_present"): True}
+    with pytest.raises(RowMissing):
+        history.validate_load(spark, str(tmp_path), strict=True)
