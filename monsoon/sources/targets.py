@@ -93,39 +93,43 @@ def read_table_rows(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         return spark.createDataFrame([], full)
 
 
-# Versioned tables: a whole-table state (such as one row per city) rewritten
-# per batch.  Version ``n`` lives in ``data/version=<n>``; ``_versions`` lists
-# committed versions.  A batch builds on the newest version below its own
-# number, so replaying a batch rebuilds the same version.
+# Bucketed versioned tables: a whole-table state split into hash buckets, so
+# a batch rewrites only the buckets it touches.  Bucket ``b`` at version ``n``
+# lives in ``data/bucket=<b>/version=<n>``; ``_versions`` lists (bucket,
+# version) pairs.  The state of a bucket is its newest version; a batch
+# builds on versions below its own number, so a replay rebuilds the same
+# version.
 
-VERSION_SCHEMA = T.StructType([T.StructField("committed", T.BooleanType()), T.StructField("version", T.LongType())])
+BUCKET_VERSION_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("version", T.LongType())])
 
 
-def latest_version_before(spark: SparkSession, path: str, version: int) -> int | None:
+def bucket_versions_before(spark: SparkSession, path: str, version: int) -> DataFrame:
+    """Newest version below ``version`` of every bucket (one row per bucket)."""
     try:
-        ledger = spark.read.schema(VERSION_SCHEMA).parquet(f"{path}/_versions")
+        ledger = spark.read.schema(BUCKET_VERSION_SCHEMA).parquet(f"{path}/_versions")
     except AnalysisException:
-        return None
-    return ledger.filter(F.col("version") < F.lit(version)).agg(F.max("version")).first()[0]
+        return spark.createDataFrame([], BUCKET_VERSION_SCHEMA)
+    return ledger.filter(F.col("version") < F.lit(version)).groupBy("bucket").agg(F.max("version").alias("version"))
 
 
-def read_version(spark: SparkSession, path: str, version: int, schema: T.StructType) -> DataFrame:
-    full = T.StructType(list(schema.fields) + [T.StructField("version", T.LongType())])
-    return (spark.read.schema(full).option("basePath", f"{path}/data").parquet(f"{path}/data")
-            .filter(F.col("version") == F.lit(version)).drop("version"))
+def read_bucket_versions(spark: SparkSession, path: str, schema: T.StructType, versions: DataFrame) -> DataFrame:
+    """Rows of the given (bucket, version) pairs.  ``versions`` has at most one
+    row per bucket, so broadcasting it is bounded by the bucket count; the
+    join on partition columns prunes the other partitions."""
+    full = T.StructType(list(schema.fields) + list(BUCKET_VERSION_SCHEMA.fields))
+    try:
+        data = spark.read.schema(full).option("basePath", f"{path}/data").parquet(f"{path}/data")
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+    return data.join(F.broadcast(versions), ["bucket", "version"])
 
 
-def write_version(df: DataFrame, path: str, version: int) -> None:
+def write_bucket_versions(df: DataFrame, path: str, version: int, buckets: list[int]) -> None:
+    """Write ``df`` (with a ``bucket`` column) as version ``version`` of the
+    listed buckets, replacing only those partitions, then record them."""
     spark = df.sparkSession
     (df.withColumn("version", F.lit(version).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(f"{path}/data"))
-    mark = spark.createDataFrame([(True, int(version))], VERSION_SCHEMA)
-    (mark.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "version").parquet(f"{path}/data"))
+    marks = spark.createDataFrame([(int(b), int(version)) for b in buckets], BUCKET_VERSION_SCHEMA)
+    (marks.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("version").parquet(f"{path}/_versions"))
-
-
-def read_latest_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    v = latest_version_before(spark, path, 1 << 62)
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return read_version(spark, path, v, schema)

@@ -63,14 +63,18 @@ CURRENT_SCHEMA = T.StructType([
 ])
 
 
-def seed_current(history_candidates: DataFrame, path: str) -> None:
-    """Version -1 of the current table: the latest stored row per city."""
-    targets.write_version(_current_rows(latest_per_city_full(history_candidates)), path, -1)
+CITY = ("target", "city_name", "country")
+CURRENT_BUCKETS = 64
+
+
+def city_bucket(buckets: int):
+    return F.pmod(F.xxhash64(*CITY), F.lit(buckets)).cast("int")
 
 
 def latest_per_city_full(candidates: DataFrame) -> DataFrame:
+    """Per city the latest candidate, keeping its tie-breakers."""
     return first_by(
-        candidates, ("target", "city_name", "country"),
+        candidates, CITY,
         ("time", "_is_msg", "publish_time", "partition", "offset", "id"),
         ("time", *MEASURES, "source", "_is_msg", "publish_time", "partition", "offset", "id"), last=True,
     )
@@ -80,20 +84,36 @@ def _current_rows(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CURRENT_SCHEMA.fields])
 
 
-def merge_current_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+def seed_current(history_candidates: DataFrame, path: str, buckets: int = CURRENT_BUCKETS) -> None:
+    """Version -1 of every bucket of the current table: the latest stored row per city."""
+    rows = _current_rows(latest_per_city_full(history_candidates)).withColumn("bucket", city_bucket(buckets))
+    targets.write_bucket_versions(rows, path, -1, list(range(buckets)))
+
+
+def merge_current_batch(batch: DataFrame, batch_id: int, path: str, buckets: int = CURRENT_BUCKETS) -> None:
     """Merge one micro-batch of decoded records into the current table: cities
-    with a newer observation are updated, new cities inserted."""
+    with a newer observation are updated, new cities inserted.  Only the
+    hash buckets of the cities in the batch are read and rewritten."""
     spark = batch.sparkSession
-    base = targets.latest_version_before(spark, path, batch_id)
-    current = targets.read_version(spark, path, base, CURRENT_SCHEMA) if base is not None else spark.createDataFrame([], CURRENT_SCHEMA)
     rows = stored_measures(
         batch.filter(F.col("reason").isNull()).select(
             F.col("topic").alias("target"), "publish_time", "partition", "offset", "city_name", "country", "time", *MEASURES
         ),
         "target",
     )
-    merged = latest_per_city_full(current.unionByName(message_candidates(rows)))
-    targets.write_version(_current_rows(merged), path, batch_id)
+    fresh = message_candidates(rows).withColumn("bucket", city_bucket(buckets)).persist()
+    try:
+        # At most `buckets` numbers reach the Spark driver.
+        touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        versions = targets.bucket_versions_before(spark, path, batch_id).filter(F.col("bucket").isin(*touched))
+        current = targets.read_bucket_versions(spark, path, CURRENT_SCHEMA, versions).drop("version")
+        merged = latest_per_city_full(current.drop("bucket").unionByName(fresh.drop("bucket")))
+        out = _current_rows(merged).withColumn("bucket", city_bucket(buckets))
+        targets.write_bucket_versions(out, path, batch_id, touched)
+    finally:
+        fresh.unpersist()
 
 
 def start_current_weather(records: DataFrame, regions, path: str, checkpoint: str, available_now=False, every="10 seconds") -> StreamingQuery:
@@ -110,7 +130,8 @@ def start_current_weather(records: DataFrame, regions, path: str, checkpoint: st
 
 
 def read_current(spark, path: str) -> DataFrame:
-    return targets.read_latest_version(spark, path, CURRENT_SCHEMA).select(
+    versions = targets.bucket_versions_before(spark, path, 1 << 62)
+    return targets.read_bucket_versions(spark, path, CURRENT_SCHEMA, versions).select(
         "target", "city_name", "country", "time", *MEASURES, "source"
     )
 
