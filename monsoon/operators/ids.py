@@ -2,13 +2,13 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task,
 and ``monotonically_increasing_id()`` is not dense.  Here rows are split into
-``buckets`` (by default the session's shuffle partition count) by a
-deterministic function of their order key, numbered inside each (group,
-bucket) with a window, and shifted by the running total of the bucket sizes
-before them.  The bucket-size table has at most ``groups x buckets`` rows,
-so broadcasting it is bounded; ``group`` must therefore be a
-low-cardinality column such as a target table.  Ids do not depend on the
-number of partitions or tasks.
+buckets by a deterministic function of their order key (a hash into 65,536
+buckets, or ranges of sampled quantiles when ids must follow the order),
+numbered inside each (group, bucket) with a window, and shifted by the
+running total of the bucket sizes before them.  The bucket-size table has at
+most ``groups x buckets`` rows, so broadcasting it is bounded; ``group``
+must therefore be a low-cardinality column such as a target table.  Ids do
+not depend on the number of partitions or tasks.
 """
 
 from __future__ import annotations
@@ -23,13 +23,17 @@ from pyspark.sql.functions import pandas_udf
 
 from monsoon.session import use_checkpoint_root
 
-MIN_BUCKETS = 8
+# Hash buckets: fixed, so ids never depend on partitioning; the bucket-size
+# table has at most this many rows per group, whatever the data size.
+HASH_BUCKETS = 1 << 16
+# Ordered ids: about this many rows per range bucket, at most HASH_BUCKETS buckets.
+ROWS_PER_BUCKET = 1_000_000
 
 
-def default_buckets(spark) -> int:
-    """As many buckets as the session shuffles into, so each bucket's window
-    stays about one shuffle partition in size whatever the data size."""
-    return max(MIN_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+def ordered_buckets(df: DataFrame) -> int:
+    """Range buckets for ordered ids, from the row count (one number)."""
+    n = df.count()
+    return max(1, min(HASH_BUCKETS, -(-n // ROWS_PER_BUCKET)))
 
 
 def _range_bucket(df: DataFrame, lead: str, buckets: int) -> Column:
@@ -77,11 +81,11 @@ def dense_ids(
     cached (a micro-batch).
     """
     group = list(group)
-    buckets = buckets or default_buckets(df.sparkSession)
     if ordered:
+        buckets = buckets or ordered_buckets(df)
         bucket = _range_bucket(df, order[0], buckets)
     else:
-        bucket = F.pmod(F.xxhash64(*order), F.lit(buckets))
+        bucket = F.pmod(F.xxhash64(*order), F.lit(buckets or HASH_BUCKETS))
     w = Window.partitionBy(*group, "_bk").orderBy(*order)
     numbered = df.withColumn("_bk", bucket.cast("int")).withColumn("_rn", F.row_number().over(w))
     if materialize:
