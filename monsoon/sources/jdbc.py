@@ -95,3 +95,20 @@ def read_by_id(spark: SparkSession, profile: DatabaseProfile, url: str, name: st
     """The row with a given id; the filter is pushed into the database query."""
     df = spark.read.format("jdbc").options(**connection_options(profile, url, name, user, password)).load()
     return df.filter(df["id"] == row_id).limit(1)
+
+
+def reset_options(profile: DatabaseProfile, url: str, table: str, user: str, password: str) -> dict[str, str]:
+    """Options of a read that first empties ``table`` and restarts its ids:
+    the profile's reset statement runs when the session opens, then a
+    one-row query completes the read."""
+    opts = connection_options(profile, url, table, user, password)
+    opts.pop("dbtable")
+    return {**opts, "sessionInitStatement": profile.reset_statement.format(table=table), "query": "SELECT 1 AS done"}
+
+
+def reload(df: DataFrame, table: TableProfile, profile: DatabaseProfile, url: str, name: str, user: str, password: str) -> None:
+    """Full refresh of one table: empty it, restart its id counter at 1 (the
+    table and its id column stay), then append ``df``."""
+    spark = df.sparkSession
+    spark.read.format("jdbc").options(**reset_options(profile, url, name, user, password)).load().collect()
+    append(df, table, profile, url, name, user, password)

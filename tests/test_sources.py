@@ -116,3 +116,10 @@ def test_encode_json_keeps_text_and_nulls(spark):
     df = spark.createDataFrame([("Hà Nội", None, 303.65)], "name string, country string, temp double")
     out = df.select(encode_json(F.struct("name", "country", "temp")).alias("v")).first()["v"]
     assert bytes(out).decode("utf-8") == '{"name":"Hà Nội","country":null,"temp":303.65}'
+
+
+def test_jdbc_reset_options():
+    opts = jdbc.reset_options(jdbc.POSTGRESQL, "jdbc:postgresql://db:5432/east_asia", "weather_data", "u", "p")
+    assert opts["sessionInitStatement"] == "TRUNCATE TABLE weather_data RESTART IDENTITY"
+    assert "dbtable" not in opts and opts["query"].startswith("SELECT")
+    assert jdbc.reset_options(jdbc.MYSQL, "jdbc:mysql://db/x", "weather_data", "u", "p")["sessionInitStatement"] == "TRUNCATE TABLE weather_data"
