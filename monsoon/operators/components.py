@@ -25,14 +25,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
-        sent = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        best = labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label"))
+        sent = both.join(labels.withColumnRenamed("id", "src"), "src").select(
+            F.col("dst").alias("id"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old")
+        )
+        own = labels.select("id", "label", F.col("label").alias("old"))
+        best = own.unionByName(sent).groupBy("id").agg(F.min("label").alias("label"), F.min("old").alias("old"))
         hop = best.alias("a").join(best.alias("b"), F.col("a.label") == F.col("b.id"), "left").select(
-            F.col("a.id").alias("id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
+            F.col("a.id").alias("id"),
+            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
+            F.col("a.old").alias("old"),
         )
         new = hop.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).count()
-        labels = new
+        changed = new.filter(F.col("label") != F.col("old")).count()
+        labels = new.drop("old")
         if changed == 0:
             break
     else:

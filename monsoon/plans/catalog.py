@@ -121,7 +121,10 @@ def catalog_place_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The cell links then go through :func:`connected_components`.
     """
-    e = _place_entries(spark, tables_dir)
+    use_checkpoint_root(spark)
+    # Normalised once: the entries feed four branches below, and the name
+    # normalisation runs in Python.
+    e = _place_entries(spark, tables_dir).checkpoint()
     group = ["code", "norm_name"]
     cell = [*group, "cy", "cx"]
     cells = e.groupBy(*cell).agg(
@@ -129,7 +132,6 @@ def catalog_place_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("lat").alias("lat_lo"), F.max("lat").alias("lat_hi"),
         F.min("lon").alias("lon_lo"), F.max("lon").alias("lon_hi"),
     )
-    use_checkpoint_root(spark)
     cells = cells.checkpoint()
     star = e.join(cells.select(*cell, "rep"), cell).select(F.col("city_id").alias("src"), F.col("rep").alias("dst"))
 
