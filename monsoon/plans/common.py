@@ -3,6 +3,7 @@ decoded, validated and deduplicated observations derived from them."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +27,58 @@ def region_rows(spark: SparkSession, tables_dir: str) -> list[tuple[str, str, st
     return collect_regions(read_table(spark, tables_dir, "region_codes"))
 
 
-def decoded(spark: SparkSession, tables_dir: str, schema=DOCUMENT_SCHEMA, extra=False, keep_raw=False) -> DataFrame:
-    """Every record of the subscribed topics, decoded, with its reject reason."""
+DECODED_LOG = "decoded_messages"
+DECODED_PARTITIONS = ("topic", "publish_date")
+
+
+def decoded_log_path(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{DECODED_LOG}"
+
+
+def read_decoded_log(spark: SparkSession, tables_dir: str) -> DataFrame | None:
+    """The deployment's decoded log (see :func:`export_decoded_log`), or None."""
+    try:
+        return spark.read.parquet(decoded_log_path(tables_dir)).drop("publish_date")
+    except AnalysisException:
+        return None
+
+
+def decode_fresh(spark: SparkSession, tables_dir: str, schema=DOCUMENT_SCHEMA, extra=False, keep_raw=False) -> DataFrame:
+    """Decode the raw message log (parsing every document)."""
     return decode_records(
         subscribed(records(spark, tables_dir)), region_rows(spark, tables_dir),
         schema=schema, extra=extra, keep_raw=keep_raw,
     )
 
 
+def decoded(spark: SparkSession, tables_dir: str, schema=DOCUMENT_SCHEMA, extra=False, keep_raw=False) -> DataFrame:
+    """Every record of the subscribed topics, decoded, with its reject reason.
+
+    When the tables folder holds the decoded log written by
+    :func:`export_decoded_log`, it is read instead of parsing the documents
+    again (only the needed columns; filters on topic prune folders).  The
+    widened schema and the raw text always come from the raw log.
+    """
+    if schema == DOCUMENT_SCHEMA and not keep_raw:
+        log = read_decoded_log(spark, tables_dir)
+        if log is not None:
+            return log
+    return decode_fresh(spark, tables_dir, schema=schema, extra=extra, keep_raw=keep_raw)
+
+
+def export_decoded_log(spark: SparkSession, tables_dir: str, out: str | None = None) -> str:
+    """Parse the message log once and keep the result: every subscribed
+    record with its decoded columns, document extras and reject reason, as
+    Parquet partitioned by topic and UTC publish date (by default inside the
+    tables folder, where the other jobs find it).  Returns the folder."""
+    out = out or decoded_log_path(tables_dir)
+    d = decode_fresh(spark, tables_dir, extra=True)
+    day = F.to_date(F.timestamp_add("MICROSECOND", F.unix_micros("publish_time"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
+    (d.withColumn("publish_date", day).repartition(*DECODED_PARTITIONS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*DECODED_PARTITIONS).parquet(out))
+    return out
+
+
 def observations(spark: SparkSession, tables_dir: str, extra=False) -> DataFrame:
     """Valid records only (reason NULL), repeats kept."""
     return valid(decoded(spark, tables_dir, extra=extra))

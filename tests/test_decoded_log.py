@@ -1,0 +1,40 @@
+"""Jobs give the same results from the kept decoded log as from the raw log."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+
+from monsoon.plans import analytics, common, feed, history, loads
+from tests.conftest import assert_same_rows
+
+
+@pytest.fixture(scope="module")
+def with_log(spark, small):
+    folder = tempfile.mkdtemp(prefix="run-tables-")
+    for f in os.listdir(small):
+        os.symlink(os.path.join(small, f), os.path.join(folder, f))
+    common.export_decoded_log(spark, folder)
+    return folder
+
+
+JOBS = [feed.decode_messages, feed.dedup_observations, feed.data_quality_report, feed.region_mismatch,
+        feed.observations_with_coordinates, analytics.hourly_city_stats, analytics.temperature_change,
+        analytics.local_daily_stats, loads.weather_backfill, history.history_upsert, history.missing_reports]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
+def test_same_result_from_kept_log(spark, small, with_log, job):
+    a = [tuple(r) for r in job(spark, small).collect()]
+    b = [tuple(r) for r in job(spark, with_log).collect()]
+    assert_same_rows(b, a, rel=1e-9)
+
+
+def test_kept_log_is_read_without_parsing(spark, with_log):
+    df = feed.dedup_observations(spark, with_log)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "from_json" not in plan
+    assert "decoded_messages" in plan
