@@ -244,18 +244,29 @@ def observation_lookup(spark: SparkSession, tables_dir: str, id: int = 1) -> Dat
     return _history(spark, tables_dir).filter(F.col("id") == F.lit(id))
 
 
-def history_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the history partitioned by region and observation date, replacing
-    only the partitions present in the input, and read the export back."""
-    out = new_work_dir(spark, "history_export")
-    h = _history(spark, tables_dir).withColumn("date", ntz_date(F.col("time")))
-    # Cluster rows by partition first so each (region, date) folder gets few files.
+def export_by_date(history: DataFrame, path: str) -> None:
+    """Write history rows under ``path/region=<r>/date=<d>/``.  Only the
+    (region, date) folders present in ``history`` are replaced, so a rerun
+    for some days leaves the other days untouched."""
+    h = history.withColumn("date", ntz_date(F.col("time")))
+    # Cluster rows by folder first so each (region, date) folder gets few files.
     (h.repartition("region", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("region", "date").parquet(out))
-    back = spark.read.option("basePath", out).parquet(out)
+     .partitionBy("region", "date").parquet(path))
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    back = spark.read.option("basePath", path).parquet(path)
     return back.select(*HISTORY_COLUMNS, F.col("date").cast("date").alias("date"))
 
 
+def history_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the stored history partitioned by region and observation date,
+    and read the export back."""
+    out = new_work_dir(spark, "history_export")
+    export_by_date(_history(spark, tables_dir), out)
+    return read_export(spark, out)
+
+
 def stale_cities(spark: SparkSession, tables_dir: str, threshold_hours: float = 24.0) -> DataFrame:
     """Cities whose latest stored observation is more than ``threshold_hours``
     older than the newest stored observation overall."""

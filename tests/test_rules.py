@@ -182,3 +182,20 @@ def test_validate_load_strict(spark, tmp_path):
                       ("southeast_asia", "id_2_present"): False, ("east_asia", "id_2_present"): True}
     with pytest.raises(RowMissing):
         history.validate_load(spark, str(tmp_path), strict=True)
+
+
+def test_export_rerun_replaces_only_its_partitions(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from monsoon.plans import history
+
+    h = spark.read.parquet(f"{small}/weather_history.parquet")
+    out = str(tmp_path / "export")
+    history.export_by_date(h, out)
+    first_day = h.select(F.min(F.col("time").cast("date"))).first()[0]
+    again = h.filter(F.col("time").cast("date") == F.lit(first_day)).limit(1)
+    history.export_by_date(again, out)
+    back = history.read_export(spark, out)
+    assert back.filter(F.col("date") == F.lit(first_day)).count() == 1
+    assert back.filter(F.col("date") != F.lit(first_day)).count() == h.filter(F.col("time").cast("date") != F.lit(first_day)).count()
+    assert {d.name.split("=")[0] for d in (tmp_path / "export").iterdir() if d.is_dir()} == {"region"}
