@@ -193,9 +193,12 @@ def test_export_rerun_replaces_only_its_partitions(spark, small, tmp_path):
     out = str(tmp_path / "export")
     history.export_by_date(h, out)
     first_day = h.select(F.min(F.col("time").cast("date"))).first()[0]
-    again = h.filter(F.col("time").cast("date") == F.lit(first_day)).limit(1)
+    again = h.filter(F.col("time").cast("date") == F.lit(first_day)).orderBy("id").limit(1)
+    region = again.first()["region"]
     history.export_by_date(again, out)
     back = history.read_export(spark, out)
-    assert back.filter(F.col("date") == F.lit(first_day)).count() == 1
-    assert back.filter(F.col("date") != F.lit(first_day)).count() == h.filter(F.col("time").cast("date") != F.lit(first_day)).count()
+    same = (F.col("date") == F.lit(first_day)) & (F.col("region") == F.lit(region))
+    h_same = (F.col("time").cast("date") == F.lit(first_day)) & (F.col("region") == F.lit(region))
+    assert back.filter(same).count() == 1
+    assert back.filter(~same).count() == h.filter(~h_same).count()
     assert {d.name.split("=")[0] for d in (tmp_path / "export").iterdir() if d.is_dir()} == {"region"}
