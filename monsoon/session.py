@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     never invented: a cluster must name a shared folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and spark.conf.get("spark.master", "").startswith("local"):
         # A single-machine session has no shared storage to name; a private
         # folder of this process serves the same purpose.
         root = tempfile.mkdtemp(prefix="monsoon-checkpoints-")
@@ -34,7 +35,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def use_checkpoint_root(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` write under the configured root."""
     root = checkpoint_root(spark)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except PySparkException:
+        # Spark Connect reads the checkpoint folder from the session setting.
+        return root
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root + "/rdd")
     return root

@@ -7,6 +7,7 @@ those columns leave the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,7 +31,12 @@ def spread(df: DataFrame, floor: int | None = None) -> DataFrame:
     uses every core.
     """
     spark = df.sparkSession
-    floor = floor or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 <= floor:
+    try:
+        floor = floor or spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError, PySparkException):
+        # Sessions without RDD access (Spark Connect) keep the source's splits.
+        return df
+    if splits * 4 <= floor:
         return df.repartition(floor)
     return df
