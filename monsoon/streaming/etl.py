@@ -109,15 +109,19 @@ def load_batch(decoded: DataFrame, batch_id: int, route: Route, replace: bool =
     try:
         counts = {bool(k): int(v) for k, v in batch.groupBy(F.col("reason").isNull()).count().collect()}
         stored, rejected = counts.get(True, 0), counts.get(False, 0)
+        # The writes below are independent, and each is keyed by the batch id:
+        # a replay after a failure at any point rewrites all of them the same.
+        writes = []
         if stored or replace:
             base = targets.last_id_before(spark, route.table, batch_id)
             good = conform_types(batch.filter(F.col("reason").isNull()), route.profile, keep=route.order)
             rows = dense_ids(good, order=list(route.order), start=F.lit(base), materialize=False).select("id", *STORED_COLUMNS)
-            targets.write_batch(rows, route.table, batch_id, writers=route.writers, replace=replace)
-            targets.record_last_id(spark, route.table, batch_id, base + stored)
+            writes.append(lambda: targets.write_batch(rows, route.table, batch_id, writers=route.writers, replace=replace))
+            writes.append(lambda: targets.record_last_id(spark, route.table, batch_id, base + stored))
         if rejected or replace:
             bad = batch.filter(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
-            targets.write_batch(bad, route.quarantine, batch_id, writers=route.writers, replace=replace)
+            writes.append(lambda: targets.write_batch(bad, route.quarantine, batch_id, writers=route.writers, replace=replace))
+        in_parallel(writes)
         return {"stored": stored, "rejected": rejected}
     finally:
         batch.unpersist()
