@@ -18,6 +18,7 @@ from monsoon.plans.common import finite
 from monsoon.session import new_work_dir, use_checkpoint_root
 from monsoon.sources import targets
 from monsoon.sources.tables import read_table
+from monsoon.streaming.etl import in_parallel
 
 HISTORY_KEY = ("region", "city_name", "country", "time")
 HISTORY_COLUMNS = ("id", "region", "city_name", "country", "time", "temperature", "humidity", "wind_speed", "loaded_at", "batch_id")
@@ -161,13 +162,14 @@ def manual_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted = dense_ids(
         r.filter(F.col("reason").isNull()), order=["reading_id"], start=F.lit(_max_history_id(spark, tables_dir)), ordered=True
     )
-    for t in SUBSCRIBED_TOPICS:
+    def load(t: str) -> None:
         profile = PROFILES[t]
         path = f"{root}/tables/{t}"
         targets.create_table(spark, path, profile.schema)
-        rows = conform_types(accepted.filter(F.col("target") == t), profile, keep=("id",))
-        targets.write_batch(rows, path, 0)
-    r.filter(F.col("reason").isNotNull()).select("reading_id", "reason").write.mode("overwrite").parquet(f"{root}/rejects")
+        targets.write_batch(conform_types(accepted.filter(F.col("target") == t), profile, keep=("id",)), path, 0)
+
+    in_parallel([lambda t=t: load(t) for t in SUBSCRIBED_TOPICS]
+                + [lambda: r.filter(F.col("reason").isNotNull()).select("reading_id", "reason").write.mode("overwrite").parquet(f"{root}/rejects")])
     frames = [
         widened(targets.read_table_rows(spark, f"{root}/tables/{t}", PROFILES[t].schema)).select(F.lit(t).alias("target"), "id", *STORED_COLUMNS)
         for t in SUBSCRIBED_TOPICS
@@ -187,13 +189,18 @@ def reload_and_validate(spark: SparkSession, tables_dir: str, strict: bool = Fal
         (row["target"], row["ok"]): row["n"]
         for row in r.groupBy("target", F.col("reason").isNull().alias("ok")).agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    report = []
-    for t in SUBSCRIBED_TOPICS:
+    def reset_and_load(t: str) -> None:
         profile = PROFILES[t]
         path = f"{root}/tables/{t}"
         targets.create_table(spark, path, profile.schema)
         accepted = dense_ids(r.filter((F.col("target") == t) & F.col("reason").isNull()), order=["reading_id"], ordered=True)
         targets.write_batch(conform_types(accepted, profile, keep=("id",)), path, 0)
+
+    in_parallel([lambda t=t: reset_and_load(t) for t in SUBSCRIBED_TOPICS])
+    report = []
+    for t in SUBSCRIBED_TOPICS:
+        profile = PROFILES[t]
+        path = f"{root}/tables/{t}"
         exists = targets.table_exists(spark, path)
         first = exists and targets.read_table_rows(spark, path, profile.schema).filter(F.col("id") == 1).limit(1).count() > 0
         if strict and not exists:
