@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monsoon.functions.times import instant_to_utc_ntz, ntz_date
+from monsoon.functions.times import instant_to_utc_ntz, ntz_date, ntz_hour
 from monsoon.operators import extract as ex
 from monsoon.plans import common
 from monsoon.sources.tables import read_table
@@ -64,3 +64,30 @@ def fetch_feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
     ok = F.coalesce(F.col("ok_fetches"), F.lit(0)).cast("bigint")
     dl = F.coalesce(F.col("delivered"), F.lit(0)).cast("bigint")
     return both.select("city_id", "date", ok.alias("ok_fetches"), dl.alias("delivered"), (ok - dl).alias("gap"))
+
+
+def city_hourly_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per assigned catalogue city: in how many whole UTC hours of the feed's
+    span (first to last hour with any valid observation) it delivered at
+    least one valid observation, matched by document city id.  Cities that
+    never reported get zero; ``missing_hours`` is what a refetch should
+    target."""
+    assigned = ex.assign_region(
+        ex.catalog_entries(read_table(spark, tables_dir, "city_catalog", "city_id", "name", "country")),
+        common.region_rows(spark, tables_dir),
+    ).select("city_id", "topic")
+    obs = common.observations(spark, tables_dir, extra=True).select("city_id", ntz_hour(F.col("time")).alias("hour"))
+    span = obs.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
+    hours = 0 if span["lo"] is None else (span["hi"] - span["lo"]).days * 24 + (span["hi"] - span["lo"]).seconds // 3600 + 1
+    # Distinct (city, hour) first: the busy city collapses map-side.
+    reported = (
+        obs.filter(F.col("city_id").isNotNull()).distinct()
+        .groupBy("city_id").agg(F.count(F.lit(1)).alias("reported_hours"))
+    )
+    out = assigned.join(reported, "city_id", "left").select(
+        "city_id", "topic", F.lit(hours).cast("bigint").alias("span_hours"),
+        F.coalesce(F.col("reported_hours"), F.lit(0)).cast("bigint").alias("reported_hours"),
+    )
+    return out.withColumn("missing_hours", F.col("span_hours") - F.col("reported_hours")).withColumn(
+        "share", F.when(F.col("span_hours") > 0, F.col("reported_hours") / F.col("span_hours"))
+    )
