@@ -119,3 +119,15 @@ def test_decoding_is_the_same_on_a_stream(spark, small):
     want = common.decoded(spark, small)
     cols = ["topic", "partition", "offset", "city_name", "country", "time", "temperature", "humidity", "wind_speed", "reason"]
     assert_same_rows([tuple(r) for r in got.select(*cols).collect()], [tuple(r) for r in want.select(*cols).collect()])
+
+
+def test_log_stored_as_a_dataset_folder(spark, small):
+    root = _scratch()
+    folder = os.path.join(root, "tables")
+    os.makedirs(folder)
+    for f in os.listdir(small):
+        if f != "weather_messages.parquet":
+            os.symlink(os.path.join(small, f), os.path.join(folder, f))
+    spark.read.parquet(f"{small}/weather_messages.parquet").repartition(3).write.parquet(os.path.join(folder, "weather_messages.parquet"))
+    routes = loads.run_weather_etl(spark, loads.message_stream(spark, folder), common.region_rows(spark, folder), root + "/etl")
+    assert_same_rows(_rows(etl.read_targets(spark, routes)), _rows(loads.weather_backfill(spark, small)), rel=1e-6)
