@@ -60,7 +60,7 @@ def test_publish_to_log_round_trip(spark):
     rows = back.collect()
     assert len(rows) == 4
     assert all(r["key"] is None for r in rows)
-    assert len({r["offset"] for r in rows}) == 4
+    assert sorted(r["offset"] for r in rows) == [0, 1, 2, 3]
     assert sorted(bytes(r["value"]).decode() for r in rows).count('{"name":"Hà Nội"}') == 2
 
 
