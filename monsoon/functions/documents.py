@@ -73,6 +73,7 @@ def value_text(value: Column) -> Column:
 
 
 def parse_document(text: Column, schema: T.StructType = DOCUMENT_SCHEMA) -> Column:
+    """Parse document text against ``schema`` (permissive: bad fields become NULL)."""
     return F.from_json(text, schema)
 
 

@@ -40,6 +40,7 @@ MAX_REGION_ROWS = 10_000
 
 
 def default_regions(spark: SparkSession) -> DataFrame:
+    """The 14 configured countries as a region table."""
     return spark.createDataFrame(list(DEFAULT_REGIONS), REGION_SCHEMA)
 
 

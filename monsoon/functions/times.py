@@ -25,6 +25,7 @@ def ntz_micros(ts: Column) -> Column:
 
 
 def micros_to_ntz(micros: Column) -> Column:
+    """Epoch microseconds -> zone-less UTC wall time."""
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ))
 
 

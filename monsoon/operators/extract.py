@@ -62,4 +62,5 @@ def distinct_requests(responses: DataFrame) -> DataFrame:
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
+    """One row per logged request with its ``outcome``."""
     return distinct_requests(responses).withColumn("outcome", fetch_outcome(F.col("status_code"), F.col("body")))

@@ -91,8 +91,10 @@ def decode_records(
 
 
 def valid(decoded: DataFrame) -> DataFrame:
+    """Decoded records the target tables accept."""
     return decoded.filter(F.col("reason").isNull())
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
+    """Decoded records the target tables refuse (the quarantine)."""
     return decoded.filter(F.col("reason").isNotNull())

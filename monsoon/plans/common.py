@@ -24,6 +24,7 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_rows(spark: SparkSession, tables_dir: str) -> list[tuple[str, str, str]]:
+    """The region table's rows (size-checked configuration)."""
     return collect_regions(read_table(spark, tables_dir, "region_codes"))
 
 
@@ -32,6 +33,7 @@ DECODED_PARTITIONS = ("topic", "publish_date")
 
 
 def decoded_log_path(tables_dir: str) -> str:
+    """Where a deployment keeps its decoded log."""
     return f"{tables_dir.rstrip('/')}/{DECODED_LOG}"
 
 

@@ -121,6 +121,7 @@ def latest_per_city(candidates: DataFrame) -> DataFrame:
 
 
 def history_candidates(history: DataFrame) -> DataFrame:
+    """Stored history rows as current-weather candidates."""
     return history.select(
         F.col("region").alias("target"), "city_name", "country", "time", *MEASURES,
         F.lit("history").alias("source"), F.lit(False).alias("_is_msg"),
@@ -262,6 +263,7 @@ def export_by_date(history: DataFrame, path: str) -> None:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read back a history export written by :func:`export_by_date`."""
     back = spark.read.option("basePath", path).parquet(path)
     return back.select(*HISTORY_COLUMNS, F.col("date").cast("date").alias("date"))
 

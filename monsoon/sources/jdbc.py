@@ -54,6 +54,7 @@ REGION_DATABASES = {
 
 
 def connection_options(profile: DatabaseProfile, url: str, table: str, user: str, password: str) -> dict[str, str]:
+    """Driver, URL, table and credentials of one target table."""
     return {"driver": profile.driver, "url": url, "dbtable": table, "user": user, "password": password}
 
 

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
+    """Read a table, keeping only ``columns`` when given (pruned at the scan)."""
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(*columns) if columns else df
 

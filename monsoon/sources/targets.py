@@ -47,6 +47,7 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when the table was created (its ledger seed exists)."""
     try:
         spark.read.schema(LEDGER_SCHEMA).parquet(f"{path}/_ids").filter(F.col("batch_id") == SEED_BATCH).limit(1).collect()
         return True
@@ -55,6 +56,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def require_table(spark: SparkSession, path: str) -> None:
+    """Raise :class:`TableMissing` unless the table exists."""
     if not table_exists(spark, path):
         raise TableMissing(f"target table {path} does not exist; create it before loading")
 
@@ -79,6 +81,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, writers: int | None = N
 
 
 def record_last_id(spark: SparkSession, path: str, batch_id: int, last_id: int) -> None:
+    """Record the last id batch ``batch_id`` used (replacing a replay's entry)."""
     row = spark.createDataFrame([(int(last_id), int(batch_id))], LEDGER_SCHEMA)
     (row.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(f"{path}/_ids"))

@@ -187,6 +187,7 @@ def read_targets(spark: SparkSession, routes: Sequence[Route], with_ids: bool =
 
 
 def read_quarantine(spark: SparkSession, routes: Sequence[Route]) -> DataFrame:
+    """Rows of all route quarantines."""
     frames = [targets.read_table_rows(spark, r.quarantine, QUARANTINE_SCHEMA).drop("batch_id") for r in routes]
     out = frames[0]
     for f in frames[1:]:

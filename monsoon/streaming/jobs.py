@@ -68,6 +68,7 @@ CURRENT_BUCKETS = 64
 
 
 def city_bucket(buckets: int):
+    """Hash bucket of a city in the current-weather table."""
     return F.pmod(F.xxhash64(*CITY), F.lit(buckets)).cast("int")
 
 
@@ -130,6 +131,7 @@ def start_current_weather(records: DataFrame, regions, path: str, checkpoint: st
 
 
 def read_current(spark, path: str) -> DataFrame:
+    """The current-weather table: the newest version of every bucket."""
     versions = targets.bucket_versions_before(spark, path, 1 << 62)
     return targets.read_bucket_versions(spark, path, CURRENT_SCHEMA, versions).select(
         "target", "city_name", "country", "time", *MEASURES, "source"
@@ -157,6 +159,7 @@ def start_hourly_country_stats(records: DataFrame, regions, path: str, checkpoin
 
 
 def read_hourly_country_stats(spark, path: str) -> DataFrame:
+    """Current value of every group: its newest update."""
     schema = T.StructType([
         T.StructField("topic", T.StringType()), T.StructField("country", T.StringType()),
         T.StructField("hour", T.TimestampNTZType()), T.StructField("records", T.LongType()),
