@@ -51,3 +51,21 @@ def test_no_cartesian_or_nested_loop_joins(spark, small, job):
     plan = plan_of(job(spark, small))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_small_scans_are_spread_but_split_tables_are_not(spark, small, tmp_path):
+    import os
+
+    from monsoon.plans import common
+
+    one = common.records(spark, small)
+    assert "RoundRobinPartitioning" in plan_of(one)
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for f in os.listdir(small):
+        if f != "weather_messages.parquet":
+            os.symlink(os.path.join(small, f), folder / f)
+    parallelism = spark.sparkContext.defaultParallelism
+    spark.read.parquet(f"{small}/weather_messages.parquet").repartition(parallelism).write.parquet(str(folder / "weather_messages.parquet"))
+    many = common.records(spark, str(folder))
+    assert "RoundRobinPartitioning" not in plan_of(many)
