@@ -91,3 +91,20 @@ def city_hourly_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("missing_hours", F.col("span_hours") - F.col("reported_hours")).withColumn(
         "share", F.when(F.col("span_hours") > 0, F.col("reported_hours") / F.col("span_hours"))
     )
+
+
+def rate_limit_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested city: distinct requests, rate-limited answers, other
+    failures (any outcome but ok), and the shares of both -- to spread the
+    polling of cities that draw rate limits."""
+    o = ex.classify_responses(read_table(spark, tables_dir, "fetch_responses"))
+    out = o.groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("outcome") == "rate_limited").alias("rate_limited"),
+        F.count_if(~F.col("outcome").isin("ok", "rate_limited")).alias("failed"),
+    )
+    return out.select(
+        "city_id", "requests", "rate_limited", "failed",
+        (F.col("rate_limited") / F.col("requests")).alias("rate_limited_share"),
+        (F.col("failed") / F.col("requests")).alias("failed_share"),
+    )
