@@ -19,14 +19,31 @@ def epoch_seconds_to_ntz(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH_NTZ))
 
 
+_DAY_MICROS = 86_400_000_000
+_EPOCH_DATE = "DATE'1970-01-01'"
+
+
 def ntz_micros(ts: Column) -> Column:
-    """Zone-less wall time read as UTC -> epoch microseconds."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ts)
+    """Zone-less wall time read as UTC -> epoch microseconds.
+
+    Computed from the calendar date and the time of day, so no time zone is
+    consulted (a difference of timestamps would shift wall times that fall
+    in a daylight-saving gap of the session zone)."""
+    days = F.datediff(F.to_date(ts), F.expr(_EPOCH_DATE)).cast("bigint")
+    return (
+        days * F.lit(_DAY_MICROS)
+        + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+        + (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint")
+    )
 
 
 def micros_to_ntz(micros: Column) -> Column:
-    """Epoch microseconds -> zone-less UTC wall time."""
-    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ))
+    """Epoch microseconds -> zone-less UTC wall time: the calendar day, then
+    the microseconds since its midnight."""
+    day = F.floor(micros / F.lit(_DAY_MICROS))
+    midnight = F.date_add(F.expr(_EPOCH_DATE), day.cast("int")).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", micros - day * F.lit(_DAY_MICROS), midnight)
 
 
 def ntz_seconds(ts: Column) -> Column:

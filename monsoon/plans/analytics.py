@@ -8,8 +8,6 @@ through :mod:`monsoon.operators.series` so that a hot city is split by day.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -285,7 +283,8 @@ def out_of_order_observations(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-TREND_ORIGIN = dt.datetime(2026, 1, 1)
+# Origin of the trend's x axis (UTC wall time).
+TREND_ORIGIN = "2026-01-01 00:00:00"
 
 
 def city_temperature_trend(spark: SparkSession, tables_dir: str, min_rows: int = 48) -> DataFrame:
@@ -294,7 +293,7 @@ def city_temperature_trend(spark: SparkSession, tables_dir: str, min_rows: int =
     Computed from mergeable moments (count, means, co-moments), so each city
     is reduced map-side and the fit never needs a city's rows in one place."""
     d = _finite_temps(spark, tables_dir)
-    origin = F.lit(TREND_ORIGIN).cast("timestamp_ntz")
+    origin = F.lit(TREND_ORIGIN).cast("timestamp_ntz")  # a text cast: no time zone involved
     x = (ntz_micros(F.col("time")) - ntz_micros(origin)) / F.lit(float(DAY_MICROS))
     m = d.select(*CITY_KEY, x.alias("x"), F.col("temperature").alias("y")).groupBy(*CITY_KEY).agg(
         F.count(F.lit(1)).alias("observations"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monsoon.functions.regions import SOUTHEAST_ASIA, SUBSCRIBED_TOPICS
-from monsoon.functions.times import ntz_date, ntz_micros
+from monsoon.functions.times import micros_to_ntz, ntz_date, ntz_micros
 from monsoon.operators.contract import PROFILES, STORED_COLUMNS, conform_types, widened
 from monsoon.operators.dedup import first_by
 from monsoon.operators.extract import assign_region, catalog_entries
@@ -281,10 +281,12 @@ def stale_cities(spark: SparkSession, tables_dir: str, threshold_hours: float =
     older than the newest stored observation overall."""
     rows = common.observations(spark, tables_dir).select(F.col("topic").alias("target"), "city_name", "country", "time")
     per_city = rows.groupBy("target", "city_name", "country").agg(F.max("time").alias("last_time"))
-    newest = per_city.agg(F.max("last_time")).first()[0]
+    # One number reaches the Spark driver: the newest time as epoch micros
+    # (zone-independent, unlike a datetime round trip through Python).
+    newest = per_city.agg(F.max(ntz_micros(F.col("last_time")))).first()[0]
     if newest is None:
         return per_city.limit(0)
-    cutoff = F.timestamp_add("MICROSECOND", F.lit(-int(threshold_hours * 3_600_000_000)), F.lit(newest).cast("timestamp_ntz"))
+    cutoff = micros_to_ntz(F.lit(int(newest) - int(threshold_hours * 3_600_000_000)))
     return per_city.filter(F.col("last_time") < cutoff)
 
 

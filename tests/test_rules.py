@@ -202,3 +202,18 @@ def test_export_rerun_replaces_only_its_partitions(spark, small, tmp_path):
     assert back.filter(same).count() == 1
     assert back.filter(~same).count() == h.filter(~h_same).count()
     assert {d.name.split("=")[0] for d in (tmp_path / "export").iterdir() if d.is_dir()} == {"region"}
+
+
+@pytest.mark.parametrize("tz", ["Asia/Kolkata", "America/Los_Angeles"])
+def test_trend_and_staleness_ignore_session_time_zone(spark, small, tz):
+    from monsoon.plans import history
+
+    base = sorted(tuple(r) for r in analytics.city_temperature_trend(spark, small, min_rows=5).collect())
+    stale = sorted(tuple(r) for r in history.stale_cities(spark, small).collect())
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", tz)
+    try:
+        assert sorted(tuple(r) for r in analytics.city_temperature_trend(spark, small, min_rows=5).collect()) == base
+        assert sorted(tuple(r) for r in history.stale_cities(spark, small).collect()) == stale
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
