@@ -39,11 +39,9 @@ def ntz_micros(ts: Column) -> Column:
 
 
 def micros_to_ntz(micros: Column) -> Column:
-    """Epoch microseconds -> zone-less UTC wall time: the calendar day, then
-    the microseconds since its midnight."""
-    day = F.floor(micros / F.lit(_DAY_MICROS))
-    midnight = F.date_add(F.expr(_EPOCH_DATE), day.cast("int")).cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", micros - day * F.lit(_DAY_MICROS), midnight)
+    """Epoch microseconds -> zone-less UTC wall time (adding to a zone-less
+    time consults no time zone)."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ))
 
 
 def ntz_seconds(ts: Column) -> Column:
