@@ -220,12 +220,12 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str, percent: int = 80) -> DataFrame:
     """One document of each near-duplicate group: that with the smallest doc_id.
 
     Rows without a doc_id or whose text is empty stay; of repeated rows one stays.
     """
-    groups = near_duplicates(docs)
+    groups = near_duplicates(docs, percent)
     copies = groups.filter("doc_id != component_id").select("doc_id").distinct()
     kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
     return kept.dropDuplicates(["doc_id", "text"])
