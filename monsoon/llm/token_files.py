@@ -30,7 +30,7 @@ from monsoon.llm.words import hash_words, slices, split_words
 from monsoon.session import new_work_dir
 from monsoon.sources.tables import read_table
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 END_ID = 1
 ROUNDS = 10
 RULES = 16_128  # with a vocabulary of 49,408 ids, all symbols fit 16 bits
@@ -221,21 +221,19 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 offsets = np.concatenate([[0], arrays["doc_tokens"]])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([one["part"].as_py()] * n, pa.int32()),
-                        pa.array([one["number"].as_py()] * n, pa.int32()),
                         one["doc_ids"].values,
-                        pa.array(offsets[:-1]),
+                        pa.array(offsets[:-1] + one["before"].as_py()),
                         pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(ids)]),
                     ],
-                    ["part", "number", "doc_id", "within", "ids"],
+                    ["doc_id", "start", "ids"],
                 )
 
     # Ids before each shard: those of earlier parts, and of earlier shards of its part.
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("earlier"))
     order = Window.partitionBy("part").orderBy("number")
-    before = shards.select("part", "number", (F.sum("n_tokens").over(order) - F.col("n_tokens")).alias("before")).join(parts, "part")
-    documents = shards.mapInArrow(run, f"part int, number int, doc_id {kind}, within long, ids binary")
-    return documents.join(before, ["part", "number"]).select("doc_id", (F.col("earlier") + F.col("before") + F.col("within")).alias("start"), "ids")
+    before = shards.select("part", "number", (F.sum("n_tokens").over(order) - F.col("n_tokens")).alias("within")).join(parts, "part")
+    placed = shards.join(before.select("part", "number", (F.col("earlier") + F.col("within")).alias("before")), ["part", "number"])
+    return placed.mapInArrow(run, f"doc_id {kind}, start long, ids binary")
 
 
 def token_file_digests(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
