@@ -63,16 +63,17 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         .groupBy("conv_id", "turn", "source").agg(F.count("*").alias("n"))
         .groupBy("conv_id", "turn").agg(F.max(F.struct("n", "source"))["source"].alias("reply_to"))
     )
-    # Every message points to the one it answers; each round doubles the distance.
-    paths = answers.select("conv_id", "turn", "reply_to", F.col("reply_to").alias("root"), F.lit(1).cast("long").alias("depth")).checkpoint()
-    while True:
-        further = paths.select("conv_id", F.col("turn").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        joined = paths.join(further, ["conv_id", "root"], "left").select(
-            "conv_id", "turn", "reply_to", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")
-        ).checkpoint()
-        paths = joined.drop("moved")
-        if joined.filter("moved").isEmpty():
-            break
+    # Every message points to the one it answers; each round doubles the distance
+    # of those that have not reached the start of their conversation.
+    active = answers.select("conv_id", "turn", "reply_to", F.col("reply_to").alias("root"), F.lit(1).cast("long").alias("depth")).checkpoint()
+    paths = active.limit(0)
+    while not active.isEmpty():
+        further = paths.unionByName(active).select("conv_id", F.col("turn").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
+        moved = active.join(further, ["conv_id", "root"], "left").checkpoint()
+        paths = paths.unionByName(moved.filter("next is null").select(paths.columns))
+        active = moved.filter("next is not null").select(
+            "conv_id", "turn", "reply_to", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth")
+        )
     return parsed.join(paths, ["conv_id", "turn"], "left").select(
         "conv_id", "turn", "role", F.trim(F.array_join("own", "\n"), F.lit(" \n\t")).alias("text"), F.size("quoted").alias("n_quoted"),
         "reply_to", F.coalesce("root", "turn").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"),
