@@ -8,9 +8,9 @@ repeated text; so are all 35 words under it.
    out in packed rows, one for each hash bucket, of about 8 bytes an edge.
 2. *Multiplicity*: a task per bucket counts equal edges and answers each
    slice with the positions and multiplicities of its repeated ones.
-3. *Paths*: the answers of a slice meet its list of documents; consecutive
-   repeated edges of equal multiplicity, which have no branch between them,
-   compact to one path with its coordinates (document, first word, words).
+3. *Paths*: the answers of a slice meet its list of documents.  Inside a
+   document nothing branches: consecutive repeated edges compact to one path
+   with its coordinates (document, first word, words).
 4. *Removal*: the paths are joined to the documents they lie in.
 
 The number of buckets follows the size of the texts, so a task's memory does
@@ -129,14 +129,14 @@ def _compact(table: pa.Table) -> pa.Table:
     at, times = at[order], times[order]
     owner = np.searchsorted(first, at, side="right") - 1
     new = np.ones(len(at), bool)
-    new[1:] = (np.diff(at) != 1) | (np.diff(owner) != 0) | (times[1:] != times[:-1])
+    new[1:] = (np.diff(at) != 1) | (np.diff(owner) != 0)
     begins = np.flatnonzero(new)
     return pa.table(
         {
             "row_id": ids[owner[begins]],
             "start": at[begins] - first[owner[begins]],
             "n_words": np.diff(begins, append=len(at)) + EDGE_WORDS - 1,
-            "copies": times[begins].astype(np.int64),
+            "copies": np.minimum.reduceat(times, begins).astype(np.int64) if len(at) else times.astype(np.int64),
         }
     )
 
@@ -145,8 +145,8 @@ def repeated_passages(rows: DataFrame) -> DataFrame:
     """Paths of repeated edges in ``rows(row_id, text)``.
 
     Returns ``row_id``, ``start`` (number of the passage's first word, from
-    0), ``n_words`` (35 or more) and ``copies`` (how often each 35 words in it
-    occur in the corpus).  Passages that meet at a branch of the graph overlap.
+    0), ``n_words`` (35 or more) and ``copies`` (how often the rarest 35 words
+    in it occur in the corpus).
     """
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // (6 * EDGES_PER_BUCKET) + 1
