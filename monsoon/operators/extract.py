@@ -39,8 +39,14 @@ def request_params(assigned: DataFrame) -> DataFrame:
 
 
 def is_json_value(text: Column) -> Column:
-    """True when the text is one complete JSON value (white space around it allowed)."""
-    return F.coalesce(F.try_parse_json(text).isNotNull(), F.lit(False))
+    """True when the text is one complete JSON value (white space around it allowed).
+
+    The text is parsed as the first of two array elements; only a complete
+    value leaves the second one where it belongs.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',"end-of-body"]')), "array<string>", options)
+    return F.coalesce((F.size(parsed) == 2) & (parsed[1] == "end-of-body"), F.lit(False))
 
 
 def fetch_outcome(status_code: Column, body: Column) -> Column:

@@ -154,6 +154,13 @@ def manual_reading_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.filter(F.col("reason").isNotNull()).select("reading_id", "reason")
 
 
+def _record_stored_ids(spark: SparkSession, path: str, profile) -> None:
+    """Let the next load's ids follow those stored by batch 0."""
+    last = targets.read_table_rows(spark, path, profile.schema).filter("batch_id = 0").agg(F.max("id")).first()[0]
+    if last is not None:
+        targets.record_last_id(spark, path, 0, last)
+
+
 def manual_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert accepted readings into their target tables with ids following
     the stored history (in reading_id order); rejected readings are written
@@ -168,6 +175,7 @@ def manual_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         path = f"{root}/tables/{t}"
         targets.create_table(spark, path, profile.schema)
         targets.write_batch(conform_types(accepted.filter(F.col("target") == t), profile, keep=("id",)), path, 0)
+        _record_stored_ids(spark, path, profile)
 
     in_parallel([lambda t=t: load(t) for t in SUBSCRIBED_TOPICS]
                 + [lambda: r.filter(F.col("reason").isNotNull()).select("reading_id", "reason").write.mode("overwrite").parquet(f"{root}/rejects")])
@@ -195,7 +203,8 @@ def reload_and_validate(spark: SparkSession, tables_dir: str, strict: bool = Fal
         path = f"{root}/tables/{t}"
         targets.create_table(spark, path, profile.schema)
         accepted = dense_ids(r.filter((F.col("target") == t) & F.col("reason").isNull()), order=["reading_id"], ordered=True)
-        targets.write_batch(conform_types(accepted, profile, keep=("id",)), path, 0)
+        targets.write_batch(conform_types(accepted, profile, keep=("id",)), path, 0, replace=True)
+        _record_stored_ids(spark, path, profile)
 
     in_parallel([lambda t=t: reset_and_load(t) for t in SUBSCRIBED_TOPICS])
     report = []

@@ -17,6 +17,8 @@ The same layout holds the quarantine of rejected records.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +63,20 @@ def require_table(spark: SparkSession, path: str) -> None:
         raise TableMissing(f"target table {path} does not exist; create it before loading")
 
 
+def writer_batch(writer: str, batch_id: int) -> int:
+    """Number of a writer's batch in a table that several writers load.
+
+    The upper half tells writers apart, so one never replaces another's rows;
+    a replay of a writer's batch still replaces only itself.
+    """
+    return (zlib.crc32(writer.encode()) >> 1) + 1 << 32 | batch_id
+
+
 def last_id_before(spark: SparkSession, path: str, batch_id: int) -> int:
-    """Largest id used by batches before ``batch_id`` (the seed when none)."""
+    """Largest id used by other writers and by this writer's earlier batches (the seed when none)."""
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{path}/_ids")
-    value = ledger.filter(F.col("batch_id") < F.lit(batch_id)).agg(F.max("last_id")).first()[0]
+    others = F.shiftright("batch_id", 32) != batch_id >> 32
+    value = ledger.filter(others | (F.col("batch_id") < F.lit(batch_id))).agg(F.max("last_id")).first()[0]
     return int(value or 0)
 
 

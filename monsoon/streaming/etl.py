@@ -142,7 +142,7 @@ def start_routes(
             # Decode inside the batch, after spreading a batch that arrives in
             # fewer splits than there are cores (a source with many splits,
             # such as Kafka with minPartitions, is left as it is).
-            load_batch(decode_records(spread(batch_df), regions, keep_raw=True), batch_id, route)
+            load_batch(decode_records(spread(batch_df), regions, keep_raw=True), targets.writer_batch(route.checkpoint, batch_id), route)
 
         writer = (
             topic_records.writeStream.foreachBatch(write)
@@ -164,7 +164,10 @@ def await_routes(spark: SparkSession, queries: Sequence[StreamingQuery], until_a
             for q in queries:
                 q.awaitTermination()
         else:
-            spark.streams.awaitAnyTermination()
+            # Only this job's queries count; others of the session may have ended before.
+            while all(q.isActive for q in queries):
+                for q in queries:
+                    q.awaitTermination(1)
             for q in queries:
                 if q.exception() is not None:
                     raise RuntimeError(f"query {q.name} failed") from None
