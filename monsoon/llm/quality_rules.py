@@ -22,6 +22,7 @@ TREES = 20
 DEPTH = 3
 LASSO = 0.001
 ACCEPT = 0.7
+ROWS_PER_TASK = 100_000  # labelled rows; the fits pass over them some hundred times
 FEATURES = list(SHARES)
 
 
@@ -52,6 +53,7 @@ def fit_rules(marked: DataFrame) -> tuple[float, dict[str, float]]:
     counts = {row["label"]: row["count"] for row in marked.groupBy("label").count().collect()}
     if len(counts) < 2:
         return (0.0 if not counts else 4.0 if 1.0 in counts else -4.0), {}
+    marked = marked.coalesce(sum(counts.values()) // ROWS_PER_TASK + 1)
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(marked).select("label", "features", *FEATURES)
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, featureSubsetStrategy="onethird", seed=11).fit(rows)
     rules = tree_rules(forest)
