@@ -6,8 +6,10 @@ repeated text; so are all 35 words under it.
 
 1. *Edges*: the texts are hashed slice by slice.  A slice sends its edges
    out in packed rows, one for each hash bucket, of about 8 bytes an edge.
-2. *Multiplicity*: a task per bucket counts equal edges and answers each
-   slice with the positions and multiplicities of its repeated ones.
+   Of an edge it holds more than twice it sends two occurrences: they prove
+   the repeat to everyone, and the others need no answer.
+2. *Multiplicity*: a task per bucket finds equal edges and answers each
+   slice with the positions of its repeated ones.
 3. *Paths*: the answers of a slice meet its list of documents.  Inside a
    document nothing branches: consecutive repeated edges compact to one path
    with its coordinates (document, first word, words).
@@ -15,7 +17,7 @@ repeated text; so are all 35 words under it.
 
 The number of buckets follows the size of the texts, so a task's memory does
 not grow with the corpus, and an edge that occurs in a third of all
-documents is still one small number in one bucket.
+documents reaches its bucket at most twice from each slice.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +42,8 @@ SLICE_BYTES = 4 << 20
 
 # Rows on the way between slices and buckets.  An edge is 7 bytes of its hash
 # and the distance to the edge before it (low byte and the rest apart, which
-# compresses well).  Row -1 - slice of ``bucket`` carries the slice's documents.
+# compresses well).  Row -1 - slice of ``bucket`` carries the slice's documents
+# and the positions already known to repeat.
 _PACKED = "bucket long, slice long, edges binary, near binary, far binary"
 
 
@@ -68,6 +72,10 @@ def _edge_rows(buckets: int):
             edges, at = hash_windows(hash_words(words), words.first, EDGE_WORDS)
             if not len(edges):
                 continue
+            again = np.flatnonzero(pd.Series(edges).duplicated().to_numpy())
+            known = again[pd.Series(edges[again]).duplicated().to_numpy()]
+            known_at = at[known].astype(np.int32)
+            edges, at = np.delete(edges, known), np.delete(at, known)
             bucket = edges % np.uint64(buckets)
             order = np.argsort(bucket.astype(np.uint16) if buckets <= 1 << 16 else bucket, kind="stable")
             edges, at, bucket = edges[order], at[order], bucket[order]
@@ -84,7 +92,7 @@ def _edge_rows(buckets: int):
             yield pa.RecordBatch.from_arrays(columns, ["bucket", "slice", "edges", "near", "far"])
             rows = part.column("row_id").to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [pa.array([-1 - number]), pa.array([number]), pa.array([rows.tobytes()]), pa.array([words.first.tobytes()]), pa.array([b""])],
+                [pa.array([-1 - number]), pa.array([number]), pa.array([rows.tobytes()]), pa.array([words.first.tobytes()]), pa.array([known_at.tobytes()])],
                 ["bucket", "slice", "edges", "near", "far"],
             )
             number += 1
@@ -93,7 +101,7 @@ def _edge_rows(buckets: int):
 
 
 def _count_edges(table: pa.Table) -> pa.Table:
-    """Of one bucket: for each slice, its repeated edges' positions and multiplicities."""
+    """Of one bucket: for each slice, its repeated edges' positions."""
     if table.column("bucket")[0].as_py() < 0:
         return table
     rows = table.select(["slice", "edges", "near", "far"]).to_pydict()
@@ -102,17 +110,15 @@ def _count_edges(table: pa.Table) -> pa.Table:
     edges[:, :7] = np.frombuffer(b"".join(rows["edges"]), np.uint8).reshape(-1, 7)
     edges = edges.view(np.uint64).ravel()
     order = np.argsort(edges)
-    starts = np.flatnonzero(np.diff(edges[order], prepend=~edges[order[:1]]))
-    sizes = np.diff(starts, append=len(edges))
-    times = np.empty(len(edges), np.int64)
-    times[order] = np.repeat(sizes, sizes)
+    same = np.flatnonzero(edges[order[1:]] == edges[order[:-1]])
+    repeated = np.zeros(len(edges), bool)
+    repeated[order[same]] = repeated[order[same + 1]] = True
     out: dict[str, list] = {"bucket": [], "slice": [], "edges": [], "near": [], "far": []}
     for i, (begin, end) in enumerate(zip(np.cumsum(counts) - counts, np.cumsum(counts))):
-        own = times[begin:end]
-        again = own > 1
+        again = repeated[begin:end]
         if again.any():
             near, far = _gaps(_positions(rows["near"][i], rows["far"][i])[again], np.array([again.sum()]))
-            for name, value in zip(out, (0, rows["slice"][i], own[again].astype(np.uint32).tobytes(), near.tobytes(), far.tobytes())):
+            for name, value in zip(out, (0, rows["slice"][i], b"", near.tobytes(), far.tobytes())):
                 out[name].append(value)
     return pa.table(out, schema=table.schema)
 
@@ -122,11 +128,8 @@ def _compact(table: pa.Table) -> pa.Table:
     rows = table.to_pydict()
     documents = next(i for i, bucket in enumerate(rows["bucket"]) if bucket < 0)
     ids, first = np.frombuffer(rows["edges"][documents], np.int64), np.frombuffer(rows["near"][documents], np.int64)
-    answers = [i for i in range(len(table)) if i != documents]
-    at = np.concatenate([_positions(rows["near"][i], rows["far"][i]) for i in answers] or [np.empty(0, np.int64)])
-    times = np.concatenate([np.frombuffer(rows["edges"][i], np.uint32) for i in answers] or [np.empty(0, np.uint32)])
-    order = np.argsort(at)
-    at, times = at[order], times[order]
+    answers = [_positions(rows["near"][i], rows["far"][i]) for i in range(len(table)) if i != documents]
+    at = np.sort(np.concatenate([np.frombuffer(rows["far"][documents], np.int32).astype(np.int64), *answers]))
     owner = np.searchsorted(first, at, side="right") - 1
     new = np.ones(len(at), bool)
     new[1:] = (np.diff(at) != 1) | (np.diff(owner) != 0)
@@ -136,7 +139,6 @@ def _compact(table: pa.Table) -> pa.Table:
             "row_id": ids[owner[begins]],
             "start": at[begins] - first[owner[begins]],
             "n_words": np.diff(begins, append=len(at)) + EDGE_WORDS - 1,
-            "copies": np.minimum.reduceat(times, begins).astype(np.int64) if len(at) else times.astype(np.int64),
         }
     )
 
@@ -145,14 +147,13 @@ def repeated_passages(rows: DataFrame) -> DataFrame:
     """Paths of repeated edges in ``rows(row_id, text)``.
 
     Returns ``row_id``, ``start`` (number of the passage's first word, from
-    0), ``n_words`` (35 or more) and ``copies`` (how often the rarest 35 words
-    in it occur in the corpus).
+    0) and ``n_words`` (35 or more).
     """
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // (6 * EDGES_PER_BUCKET) + 1
     packed = rows.mapInArrow(_edge_rows(buckets), _PACKED)
     counted = packed.groupBy("bucket").applyInArrow(_count_edges, _PACKED)
-    return counted.groupBy("slice").applyInArrow(_compact, "row_id long, start long, n_words long, copies long")
+    return counted.groupBy("slice").applyInArrow(_compact, "row_id long, start long, n_words long")
 
 
 def _kept_texts(texts: pa.Array, passages: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
