@@ -54,6 +54,9 @@ LOCATION_SCHEMA = T.StructType([
     T.StructField("timezone", T.IntegerType()),
 ])
 
+# A measure given as a string that JSON readers accept as a number.
+QUOTED_NON_NUMBER = r'"(temp|speed|humidity|lat|lon)"\s*:\s*"[+-]?(?:NaN|INF|Infinity)"'
+
 KELVIN_OFFSET = 273.15
 MAX_TEXT_CHARS = 100
 
@@ -73,8 +76,16 @@ def value_text(value: Column) -> Column:
 
 
 def parse_document(text: Column, schema: T.StructType = DOCUMENT_SCHEMA) -> Column:
-    """Parse document text against ``schema`` (permissive: bad fields become NULL)."""
-    return F.from_json(text, schema)
+    """Parse document text against ``schema`` (permissive: bad fields become NULL).
+
+    The document is read as the only element of an array inside an object, so
+    that text or a bracket after its end makes it unparsable.  The reader would take a measure
+    written as the string ``"NaN"`` or ``"Infinity"`` for a number; such
+    strings are blanked first.
+    """
+    clean = F.regexp_replace(text, QUOTED_NON_NUMBER, '"$1":""')
+    around = T.StructType([T.StructField("documents", T.ArrayType(schema))])
+    return F.get(F.from_json(F.concat(F.lit('{"documents":['), clean, F.lit("]}")), around)["documents"], F.lit(0))
 
 
 def kelvin_to_celsius(kelvin: Column) -> Column:

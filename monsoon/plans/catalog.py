@@ -34,6 +34,10 @@ CELL_DEGREES = 0.045
 # Linked entries lie at most this many cells apart (0.1 / 0.045 rounded up,
 # plus one for rounding at cell edges).
 CELL_REACH = 3
+# Coordinates this close to the link distance are compared by their difference
+# alone; moving one by the distance first could round to the other side.
+ROUNDING_DEGREES = 1e-9
+
 
 def catalog_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(code, normalised name) pairs shared by two or more entries, with their ids."""
@@ -117,7 +121,8 @@ def catalog_place_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     * diagonal cells two or three apart along both axes are decided by a
       sweep: points of both cells sorted by latitude, each point of the far
       cell checked against the best (furthest-reaching) point of the near
-      cell seen so far.
+      cell seen so far; latitudes that differ by the link distance, give or
+      take a rounding error, meet in a join instead.
 
     The cell links then go through :func:`connected_components`.
     """
@@ -166,18 +171,24 @@ def catalog_place_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     b_side = points.select(*group, "cy", "cx", F.explode(corners).alias("o"), "lat", "lon", "rep").select(
         *group, (F.col("cy") - F.col("o.dy")).alias("cy"), (F.col("cx") - F.col("o.dx")).alias("cx"), "o",
-        F.lit(1).alias("role"), (F.col("lat") - r).alias("y"), (sx * F.col("lon") - r).alias("x"),
+        F.lit(1).alias("role"), (F.col("lat") - r + ROUNDING_DEGREES).alias("y"), (sx * F.col("lon")).alias("x"),
         "lat", "lon", "rep",
     )
     sweep = Window.partitionBy(*group, "cy", "cx", "o").orderBy(F.col("y").desc(), F.col("role")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    best = F.max(F.when(F.col("role") == 0, F.struct(F.col("x").alias("x"), "lat", "lon", "rep"))).over(sweep)
-    swept = a_side.unionByName(b_side).withColumn("_best", best).filter(
-        (F.col("role") == 1) & F.col("_best").isNotNull() & (F.col("_best.x") >= F.col("x"))
-        & (F.abs(F.col("lat") - F.col("_best.lat")) <= r) & (F.abs(F.col("lon") - F.col("_best.lon")) <= r)
-    )
-    corner_links = swept.select(F.col("_best.rep").alias("src"), F.col("rep").alias("dst"))
+    reach = F.struct("x", "lat", "lon", "rep")
+    best = F.max(F.when(F.col("role") == 0, reach)).over(sweep)
+    swept = a_side.unionByName(b_side).withColumn("_best", best).filter(F.col("role") == 1).select("lat", "lon", "rep", "_best")
+    band = lambda lat: F.floor(lat / (4 * ROUNDING_DEGREES))
+    far = [*group, "cy", "cx", "o"]
+    edge_a = a_side.groupBy(*far, "lat").agg(F.max(reach).alias("_best")).select(*far, band(F.col("lat")).alias("band"), "_best")
+    limit = F.col("lat") - r
+    edge_b = b_side.withColumn("band", F.explode(F.array_distinct(F.array(band(limit - ROUNDING_DEGREES), band(limit + ROUNDING_DEGREES)))))
+    at_limit = edge_b.join(edge_a, [*far, "band"]).select("lat", "lon", "rep", "_best")
+    corner_links = swept.unionByName(at_limit).filter(
+        (F.abs(F.col("lat") - F.col("_best.lat")) <= r) & (F.abs(F.col("lon") - F.col("_best.lon")) <= r)
+    ).select(F.col("_best.rep").alias("src"), F.col("rep").alias("dst"))
 
     edges = star.unionByName(cell_links).unionByName(corner_links)
     comps = connected_components(e.select(F.col("city_id").alias("id")), edges)

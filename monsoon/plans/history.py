@@ -3,6 +3,7 @@ upserts, batch inserts, reloads, checks and exports."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -221,39 +222,34 @@ def reload_and_validate(spark: SparkSession, tables_dir: str, strict: bool = Fal
     return spark.createDataFrame(report, "target string, loaded bigint, rejected bigint, table_exists boolean, first_row_present boolean")
 
 
-class LoadCheckFailed(RuntimeError):
-    """A load check failed in strict mode."""
-
-
-def check_load(history: DataFrame, expected_ids=(1,), strict: bool = False) -> DataFrame:
-    """One ``check, passed`` row per target: the table can be read, and each
-    expected id is present.  In strict mode a missing table raises
-    :class:`monsoon.sources.targets.TableMissing` and a missing id
-    :class:`monsoon.sources.targets.RowMissing`."""
-    spark = history.sparkSession
-    found = history.filter(F.col("id").isin(*expected_ids)).select(F.col("region").alias("target"), "id").distinct()
-    grid = spark.createDataFrame(
-        [(t, int(i)) for t in SUBSCRIBED_TOPICS for i in expected_ids], "target string, id bigint"
-    )
-    present = grid.join(found.withColumn("_hit", F.lit(True)), ["target", "id"], "left").select(
-        "target", F.concat(F.lit("id_"), F.col("id").cast("string"), F.lit("_present")).alias("check"),
-        F.coalesce(F.col("_hit"), F.lit(False)).alias("passed"),
-    )
-    exists = spark.createDataFrame([(t, "table_exists", True) for t in SUBSCRIBED_TOPICS], "target string, check string, passed boolean")
-    report = exists.unionByName(present)
-    if strict:
-        failed = report.filter(~F.col("passed")).collect()
-        for row in failed:
-            if row["check"] == "table_exists":
-                raise targets.TableMissing(f"table {row['target']} does not exist")
-        if failed:
-            raise targets.RowMissing(f"missing rows: {[(r['target'], r['check']) for r in failed]}")
-    return report
+def check_load(spark: SparkSession, history: DataFrame | None, expected_ids=(1,), strict: bool = False) -> DataFrame:
+    """One ``check, passed`` row per target: its table exists (``history`` is
+    not None), and each expected id is present.  In strict mode a missing
+    table raises :class:`monsoon.sources.targets.TableMissing` and a missing
+    id :class:`monsoon.sources.targets.RowMissing`."""
+    if history is None and strict:
+        raise targets.TableMissing("the stored history does not exist")
+    found = set()
+    if history is not None:
+        hits = history.filter(F.col("id").isin(*expected_ids) & F.col("region").isin(*SUBSCRIBED_TOPICS))
+        found = {(row["region"], row["id"]) for row in hits.select("region", "id").distinct().collect()}
+    report = [(t, "table_exists", history is not None) for t in SUBSCRIBED_TOPICS]
+    report += [(t, f"id_{i}_present", (t, i) in found) for t in SUBSCRIBED_TOPICS for i in expected_ids]
+    missing = [(t, check) for t, check, passed in report if not passed]
+    if strict and missing:
+        raise targets.RowMissing(f"missing rows: {missing}")
+    return spark.createDataFrame(report, "target string, check string, passed boolean")
 
 
 def validate_load(spark: SparkSession, tables_dir: str, expected_ids=(1,), strict: bool = False) -> DataFrame:
     """Check both regional tables of the stored history for the expected ids."""
-    return check_load(read_table(spark, tables_dir, "weather_history", "region", "id"), expected_ids, strict)
+    try:
+        history = read_table(spark, tables_dir, "weather_history", "region", "id")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        history = None
+    return check_load(spark, history, expected_ids, strict)
 
 
 def observation_lookup(spark: SparkSession, tables_dir: str, id: int = 1) -> DataFrame:

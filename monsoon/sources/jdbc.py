@@ -10,6 +10,7 @@ Spark classpath.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,3 +114,10 @@ def reload(df: DataFrame, table: TableProfile, profile: DatabaseProfile, url: st
     spark = df.sparkSession
     spark.read.format("jdbc").options(**reset_options(profile, url, name, user, password)).load().collect()
     append(df, table, profile, url, name, user, password)
+
+
+def batch_writer(region: str, url: str, name: str, user: str, password: str) -> Callable[[DataFrame, int], None]:
+    """Appends a stream's micro-batches to the region's database table.  A
+    micro-batch replayed after a failure is appended again."""
+    profile, table = REGION_DATABASES[region]
+    return lambda rows, batch_id: append(rows, table, profile, url, name, user, password)

@@ -22,7 +22,7 @@ when either query stops or fails.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -53,7 +53,11 @@ WRITERS = 2
 
 @dataclass(frozen=True)
 class Route:
-    """Where one topic's rows go."""
+    """Where one topic's rows go.
+
+    ``write(rows, batch_id)`` appends valid rows somewhere else than to the
+    file table, such as to a database that numbers them itself.
+    """
 
     topic: str
     table: str
@@ -63,6 +67,7 @@ class Route:
     trigger: str = "10 seconds"
     writers: int = WRITERS
     order: tuple[str, ...] = ("partition", "offset")
+    write: Callable[[DataFrame, int], None] | None = None
 
 
 def routes_under(root: str, triggers: dict[str, str] | None = None) -> list[Route]:
@@ -112,7 +117,11 @@ def load_batch(decoded: DataFrame, batch_id: int, route: Route, replace: bool =
         # The writes below are independent, and each is keyed by the batch id:
         # a replay after a failure at any point rewrites all of them the same.
         writes = []
-        if stored or replace:
+        if route.write is not None:
+            if stored:
+                rows = conform_types(batch.filter(F.col("reason").isNull()), route.profile).select(*STORED_COLUMNS)
+                writes.append(lambda: route.write(rows, batch_id))
+        elif stored or replace:
             base = targets.last_id_before(spark, route.table, batch_id)
             good = conform_types(batch.filter(F.col("reason").isNull()), route.profile, keep=route.order)
             rows = dense_ids(good, order=list(route.order), start=F.lit(base), materialize=False).select("id", *STORED_COLUMNS)

@@ -93,3 +93,21 @@ def test_lattice_matches_union_find(spark, tmp_path, seed, steps, n):
     assert got == want
     if steps > 120:
         assert len({c for c, _ in want.values()}) > 5
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_link_distance_is_exact_around_the_equator(spark, tmp_path, seed):
+    import random
+
+    rnd = random.Random(seed)
+    # Made-up entries: a known diagonal pair at the limit, and points whose
+    # four-decimal coordinates often differ by 0.1 in latitude.
+    points = [(114.9041, 0.038), (114.9991, 0.138)]
+    for _ in range(120):
+        lat, lon = rnd.randrange(-3000, 3000) / 10000, 100 + rnd.randrange(12000) / 10000
+        points += [(lon, lat), (round(lon + rnd.choice([-1, 1]) * rnd.choice([0.1, 0.0955, 0.1001]), 4), round(lat + 0.1, 4))]
+    rows = [(i + 1, "Pontianak", "ID", point) for i, point in enumerate(points)]
+    spark.createDataFrame(rows, "city_id bigint, name string, country string, coord struct<lon:double,lat:double>").write.parquet(str(tmp_path / "city_catalog.parquet"))
+    want = brute_force_clusters([{"city_id": r[0], "name": r[1], "country": r[2], "coord": {"lon": r[3][0], "lat": r[3][1]}} for r in rows])
+    got = {r["city_id"]: (r["cluster_id"], r["cluster_size"]) for r in catalog_place_clusters(spark, str(tmp_path)).collect()}
+    assert got == want and got[2][0] == 1

@@ -102,3 +102,18 @@ def test_time_text_parsing(spark):
     got = [r[0] for r in df.select(parse_time_text(F.col("t"))).collect()]
     assert got == [datetime(2026, 3, 1, 5), datetime(2026, 3, 1, 5), None, None, None, None, None, None, None, None,
                    datetime(2024, 2, 29, 23, 59, 59)]
+
+
+def test_only_complete_documents_and_real_numbers_are_read(spark):
+    from pyspark.sql import functions as F
+
+    from monsoon.functions.documents import parse_document
+
+    # Made-up documents: text after the end, and measures written as strings.
+    texts = ['{"name":"a"} junk', '{"name":"a"}}', '{"name":"a"}{"name":"b"}', "", None,
+             '{"name":"NaN","main":{"temp":"NaN","humidity":7}}', '{"name":"a","main":{"temp":NaN}}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", parse_document(F.col("t")).alias("d"))
+    got = [r["d"] for r in df.orderBy("i").collect()]
+    assert got[:5] == [None] * 5
+    assert got[5]["name"] == "NaN" and got[5]["main"]["temp"] is None and got[5]["main"]["humidity"] == 7
+    assert got[6]["main"]["temp"] != got[6]["main"]["temp"]

@@ -217,3 +217,12 @@ def test_trend_and_staleness_ignore_session_time_zone(spark, small, tz):
         assert sorted(tuple(r) for r in history.stale_cities(spark, small).collect()) == stale
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_validate_load_reports_a_missing_table(spark, tmp_path):
+    from monsoon.plans import history
+    from monsoon.sources.targets import TableMissing
+
+    assert {r["passed"] for r in history.validate_load(spark, str(tmp_path)).collect()} == {False}
+    with pytest.raises(TableMissing):
+        history.validate_load(spark, str(tmp_path), strict=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from monsoon.operators.contract import STORED_COLUMNS
 from monsoon.operators.extract import is_json_value
 from monsoon.plans import common, loads, models
 from monsoon.session import new_work_dir
@@ -36,3 +37,17 @@ def test_every_observed_city_is_clustered(spark, small):
     clusters = models.city_climate_clusters(spark, small)
     assert clusters.count() == cities
     assert clusters.filter("cluster is null").count() == 0
+
+
+def test_a_route_can_write_somewhere_else(spark, small, tmp_path):
+    from monsoon.plans import common, loads
+
+    batches = []
+    record = lambda rows, batch_id: batches.append((rows.columns, rows.count()))
+    routes = loads.run_weather_etl(
+        spark, loads.message_stream(spark, small), common.region_rows(spark, small), str(tmp_path), writers={"east_asia": record}
+    )
+    stored = {r.topic: etl.read_targets(spark, [r]).count() for r in routes}
+    expected = {r["topic"]: r["count"] for r in common.observations(spark, small).groupBy("topic").count().collect()}
+    assert stored == {"southeast_asia": expected["southeast_asia"], "east_asia": 0}
+    assert sum(n for _, n in batches) == expected["east_asia"] and batches[0][0] == list(STORED_COLUMNS)
