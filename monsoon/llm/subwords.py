@@ -7,9 +7,8 @@ hash of the seed, the document's variant, the word, the merge and its place:
 a run can be repeated exactly, on any executor.
 
 All distinct words of a slice of texts are segmented together.  The agenda is
-an array of all neighbouring pieces; each round takes every word's best merge
-(in words of over ``LONG_WORD`` characters, all merges that rank before those
-they overlap), until none is left.
+an array of all neighbouring pieces; each round takes every word's best merge,
+until none is left.
 """
 
 from __future__ import annotations
@@ -31,7 +30,6 @@ from monsoon.sources.tables import read_table
 
 SLICE_BYTES = 4 << 20
 DROPOUT = 0.1
-LONG_WORD = 64
 VARIANTS = 8  # segmentations of a word, over all documents
 _SPACE = 0x2581  # how pieces write a space
 _NEVER = np.iinfo(np.int64).max
@@ -96,7 +94,6 @@ def segment(pieces: Pieces, codes: np.ndarray, owner: np.ndarray, keys: np.ndarr
     border = np.flatnonzero(owner[1:] != owner[:-1])
     after[border], before[border + 1] = n, n
     first_place = np.searchsorted(owner, np.arange(len(keys) + 1))
-    long = np.diff(first_place, append=n) > LONG_WORD
     limit = np.uint64(int(dropout * (2**64 - 1)))
     rank, merged = np.full(n + 1, _NEVER), np.zeros(n + 1, np.int64)
 
@@ -120,9 +117,6 @@ def segment(pieces: Pieces, codes: np.ndarray, owner: np.ndarray, keys: np.ndarr
         starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
         best = np.flatnonzero(own == np.repeat(np.minimum.reduceat(own, starts), np.diff(starts, append=len(live))))
         take = live[best[np.append(True, word[best][1:] != word[best][:-1])]]
-        if long[word].any():
-            wide = live[long[word] & (own < rank[before[live]]) & (own <= rank[after[live]])]
-            take = np.concatenate([take[~long[owner[take]]], wide])
         gone = after[take]
         symbols[take] = merged[take]
         after[take] = after[gone]

@@ -139,7 +139,9 @@ def test_subwords_match_the_library_and_restore_texts():
 
     model = tokenizer_file("piece_bpe_32k.model")
     pieces, library = subwords.load_pieces(model), SentencePieceProcessor(model_proto=model)
-    texts = ["", "  a  b\n\n c", "日本 𝄞 é", "Several ordinary words, repeated words.", *filter(None, sample_texts())]
+    rng = random.Random(9)
+    long_words = ["".join(rng.choice(letters) for _ in range(rng.randrange(65, 300))) for letters in ("etaoinshr", "日本語中国人大学𝄞é") for _ in range(100)]
+    texts = ["", "  a  b\n\n c", "日本 𝄞 é", "Several ordinary words, repeated words.", *filter(None, sample_texts()), *long_words]
     variants = np.arange(len(texts))
     ids, first = subwords.encode(pieces, pa.array(texts), variants, 0, 0.0)
     assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == library.encode(texts)
