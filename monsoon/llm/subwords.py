@@ -2,13 +2,14 @@
 
 Ordinary BPE cuts a word the same way every time.  Here each merge that comes
 up is skipped with a given probability, so that a model sees a word in
-several segmentations.  Whether a merge is skipped depends only on a keyed
-hash of the seed, the document's variant, the word, the merge and its place:
-a run can be repeated exactly, on any executor.
-
-All distinct words of a slice of texts are segmented together.  The agenda is
-an array of all neighbouring pieces; each round takes every word's best merge,
-until none is left.
+several segmentations.  Which merges are skipped depends only on a keyed hash
+of the seed, the document and the word's place in it: every occurrence is cut
+on its own, and a run can be repeated exactly, on any executor.
+
+Occurrences of a word that skip the same merges have the same pieces, so each
+such case is segmented once for a slice of texts, all of them together: a
+round takes every word's best merge, until none is left.  Words of over
+``LONG_WORD`` characters take the same merges from a heap, one word at a time.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -30,7 +33,7 @@ from monsoon.sources.tables import read_table
 
 SLICE_BYTES = 4 << 20
 DROPOUT = 0.1
-VARIANTS = 8  # segmentations of a word, over all documents
+LONG_WORD = 64
 _SPACE = 0x2581  # how pieces write a space
 _NEVER = np.iinfo(np.int64).max
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -48,6 +51,11 @@ class Pieces:
     text: np.ndarray  # UTF-8 of all pieces in turn, with plain spaces
     text_end: np.ndarray
 
+    @cached_property
+    def merges(self) -> dict[int, tuple[int, int]]:
+        """Rank and merged piece of each pair."""
+        return dict(zip(self.pairs.tolist(), zip(self.rank.tolist(), self.merged.tolist())))
+
 
 def load_pieces(model: bytes) -> Pieces:
     """Read a SentencePiece BPE model that has byte fallback and keeps texts as they are."""
@@ -79,23 +87,28 @@ def _runs(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - (ends - size), size)
 
 
-def segment(pieces: Pieces, codes: np.ndarray, owner: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of words (``owner`` numbers them in turn) -> pieces and their words.
+def made_before_skip(keys: np.ndarray, number: int | np.ndarray, dropout: float) -> np.ndarray:
+    """How many merges are made between a word's last skipped merge and the next, its skip ``number``."""
+    if not dropout:
+        return np.full(len(keys), 1 << 40)
+    chance = ((mix(keys + np.asarray(number, np.uint64) * _GOLDEN) >> np.uint64(11)).astype(float) + 1) / 2**53
+    return np.minimum(np.log(chance) / np.log1p(-dropout), 1 << 40).astype(np.int64)
+
+
+def segment(pieces: Pieces, symbols: np.ndarray, owner: np.ndarray, skips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Symbols of words (``owner`` numbers them in turn) -> pieces, their words, and how many merges came up in each word.
 
-    ``keys`` holds each word's hash key.  A character without a piece becomes its bytes.
+    A row of ``skips`` has the numbers of the merges that a word skips, in the order they come up.
     """
-    n = len(codes)
-    symbols = np.where(codes == _SPACE, -1, pieces.of_char[np.where(codes == 32, _SPACE, codes)]).astype(np.int64)
-    symbols = np.append(np.where(symbols < 0, -1 - codes.astype(np.int64), symbols), -1)
-    owner = np.append(owner, len(keys))
+    n = len(symbols)
+    symbols, owner = np.append(symbols, -1), np.append(owner, len(skips))
     place = np.arange(n + 1)
     # Neighbours of each symbol inside its word; n stands for none.
     after, before = np.append(place[1:], n), np.append(n, place[:-1])
     border = np.flatnonzero(owner[1:] != owner[:-1])
     after[border], before[border + 1] = n, n
-    first_place = np.searchsorted(owner, np.arange(len(keys) + 1))
-    limit = np.uint64(int(dropout * (2**64 - 1)))
     rank, merged = np.full(n + 1, _NEVER), np.zeros(n + 1, np.int64)
+    came_up = np.zeros(len(skips), np.int64)
 
     def look_up(at: np.ndarray) -> None:
         """Put the merges of the symbols at ``at`` with their successors on the agenda."""
@@ -103,11 +116,6 @@ def segment(pieces: Pieces, codes: np.ndarray, owner: np.ndarray, keys: np.ndarr
         pair = left << 32 | right
         where = np.minimum(np.searchsorted(pieces.pairs, pair), len(pieces.pairs) - 1)
         known = (pieces.pairs[where] == pair) & (left >= 0) & (right >= 0)
-        if dropout:
-            word = owner[at]
-            span = (at - first_place[word]) << 32 | (after[at] - first_place[word])
-            rolled = mix(mix(keys[word % len(keys)] + span.astype(np.uint64) * _GOLDEN) + pieces.merged[where].astype(np.uint64))
-            known &= rolled >= limit
         rank[at], merged[at] = np.where(known, pieces.rank[where], _NEVER), pieces.merged[where]
 
     look_up(place[:n])
@@ -117,6 +125,11 @@ def segment(pieces: Pieces, codes: np.ndarray, owner: np.ndarray, keys: np.ndarr
         starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
         best = np.flatnonzero(own == np.repeat(np.minimum.reduceat(own, starts), np.diff(starts, append=len(live))))
         take = live[best[np.append(True, word[best][1:] != word[best][:-1])]]
+        word = owner[take]
+        skipped = (skips[word] == came_up[word][:, None]).any(1)
+        came_up[word] += 1
+        rank[take[skipped]] = _NEVER
+        take = take[~skipped]
         gone = after[take]
         symbols[take] = merged[take]
         after[take] = after[gone]
@@ -126,7 +139,85 @@ def segment(pieces: Pieces, codes: np.ndarray, owner: np.ndarray, keys: np.ndarr
         look_up(changed[changed < n])
         live = np.flatnonzero(rank != _NEVER)
     left = owner[:n] >= 0
-    symbols, owner = symbols[:n][left], owner[:n][left]
+    return symbols[:n][left], owner[:n][left], came_up
+
+
+def segment_long(pieces: Pieces, symbols: list[int], skips: set[int]) -> list[int]:
+    """The pieces that ``segment`` finds, for one word in a time that hardly grows faster than its length."""
+    n, merges = len(symbols), pieces.merges
+    symbols, after, before = [*symbols, -1], [*range(1, n + 1), n], [*range(-1, n)]
+    agenda = [(found[0], at, pair, found[1]) for at in range(n - 1) if (found := merges.get(pair := symbols[at] << 32 | symbols[at + 1]))]
+    heapify(agenda)
+    came_up = 0
+    while agenda:
+        _, at, pair, merged = heappop(agenda)
+        gone = after[at]
+        if symbols[at] << 32 | symbols[gone] != pair:
+            continue  # one of the two has been merged since
+        came_up += 1
+        if came_up - 1 in skips:
+            continue
+        symbols[at], symbols[gone] = merged, -1
+        after[at] = after[gone]
+        before[after[gone]] = at
+        for left in (before[at], at):
+            if left >= 0 and (found := merges.get(pair := symbols[left] << 32 | symbols[after[left]])):
+                heappush(agenda, (found[0], left, pair, found[1]))
+    out, at = [], 0
+    while at < n:
+        out.append(symbols[at])
+        at = after[at]
+    return out
+
+
+def segment_words(pieces: Pieces, symbols: np.ndarray, first: np.ndarray, codes: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut every occurrence of some words.
+
+    Word w has the symbols ``first[w]`` to ``first[w + 1] - 1``; ``codes`` and
+    ``keys`` hold each occurrence's word and hash key.  Returns the pieces of
+    all cases, where each case's begin (and the end), and each occurrence's case.
+    """
+    size = np.diff(first)
+    long = size > LONG_WORD
+    case = np.empty(len(codes), np.int64)
+    found, sizes, n_cases = [], [], 0
+    # First no merge is skipped.  Occurrences whose next skip comes before their
+    # word is done go on to a case of their word with one more skipped merge.
+    word = np.flatnonzero(~long)
+    skips = np.empty((len(word), 0), np.int64)
+    rest = np.flatnonzero(~long[codes])
+    group = np.searchsorted(word, codes[rest])
+    skip = made_before_skip(keys[rest], 0, dropout)
+    while len(rest):
+        own, owner, came_up = segment(pieces, symbols[_runs(first[word], size[word])], np.repeat(np.arange(len(word)), size[word]), skips)
+        found.append(own)
+        sizes.append(np.bincount(owner, minlength=len(word)))
+        case[rest] = n_cases + group
+        n_cases += len(word)
+        more = skip < came_up[group]
+        rest, group, skip = rest[more], group[more], skip[more]
+        # A word has fewer merges than three for each of its characters.
+        group, distinct = pd.factorize(group * (3 * LONG_WORD) + skip)
+        parent, last = np.divmod(distinct, 3 * LONG_WORD)
+        word, skips = word[parent], np.column_stack([skips[parent], last])
+        skip = skip + 1 + made_before_skip(keys[rest], skips.shape[1], dropout)
+    seen: dict[int, int] = {}
+    for at in np.flatnonzero(long[codes]).tolist():
+        w = int(codes[at])
+        if dropout or w not in seen:
+            numbers = np.arange(3 * size[w] if dropout else 0)
+            skipped = np.cumsum(made_before_skip(np.full(len(numbers), keys[at]), numbers, dropout) + 1) - 1
+            own = segment_long(pieces, symbols[first[w] : first[w + 1]].tolist(), set(skipped[skipped < 3 * size[w]].tolist()))
+            found.append(np.array(own, np.int64))
+            sizes.append(np.array([len(own)]))
+            seen[w] = n_cases
+            n_cases += 1
+        case[at] = seen[w]
+    return np.concatenate(found), np.concatenate([[0], np.cumsum(np.concatenate(sizes))]), case
+
+
+def _spell_missing(pieces: Pieces, symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace characters without a piece by their bytes."""
     missing = np.flatnonzero(symbols < 0)
     if len(missing):
         code = (-1 - symbols[missing]).astype(np.uint32)
@@ -134,13 +225,16 @@ def segment(pieces: Pieces, codes: np.ndarray, owner: np.ndarray, keys: np.ndarr
         size = np.ones(len(symbols), np.int64)
         size[missing] = 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
         byte = np.repeat(symbols < 0, size)
-        symbols, owner = np.repeat(symbols, size), np.repeat(owner, size)
+        symbols, first = np.repeat(symbols, size), np.concatenate([[0], np.cumsum(size)])[first]
         symbols[byte] = pieces.of_byte[raw]
-    return symbols.astype(np.int32), owner
+    return symbols.astype(np.int32), first
 
 
 def encode(pieces: Pieces, texts: pa.Array, variants: np.ndarray, seed: int, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in turn, and where each text's begin (and the end).  An empty text has none."""
+    """Ids of all texts in turn, and where each text's begin (and the end).  An empty text has none.
+
+    Texts with equal ``variants`` skip the same merges.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     filled = pc.greater(pc.binary_length(texts), 0)
     spaced = pc.if_else(filled, pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string())), texts)
@@ -153,18 +247,22 @@ def encode(pieces: Pieces, texts: pa.Array, variants: np.ndarray, seed: int, dro
     begins[at[:-1][np.diff(at) > 0]] = True
     start = np.flatnonzero(begins)
     words = Words(data, start, np.append(start[1:], len(data)), np.searchsorted(start, at))
-    keys = mix(hash_words(words) + (variants.astype(np.uint64) * _GOLDEN + np.uint64(seed))[words.text_of_word()])
-    codes, distinct = pd.factorize(keys)
+    text = words.text_of_word()
+    place = (np.arange(len(start)) - words.first[text]).astype(np.uint64)
+    keys = mix(mix(variants.astype(np.uint64) + np.uint64(seed) * _GOLDEN)[text] + place)
+    codes, distinct = pd.factorize(hash_words(words))
     first = np.empty(len(distinct), np.int64)
     first[codes[::-1]] = np.arange(len(codes))[::-1]
     size = words.end[first] - words.start[first]
     raw = data[_runs(words.start[first], size)]
     lead = np.repeat(np.arange(len(first)), size)[raw & 0xC0 != 0x80]
     chars = np.frombuffer(raw.tobytes().decode().encode("utf-32-le"), np.uint32)
-    symbols, owner = segment(pieces, chars, lead, distinct, dropout)
-    borders = np.searchsorted(owner, np.arange(len(distinct) + 1))
-    sizes = np.diff(borders)[codes]
-    return symbols[_runs(borders[:-1][codes], sizes)], np.concatenate([[0], np.cumsum(sizes)])[words.first]
+    symbols = np.where(chars == _SPACE, -1, pieces.of_char[np.where(chars == 32, _SPACE, chars)]).astype(np.int64)
+    symbols = np.where(symbols < 0, -1 - chars.astype(np.int64), symbols)
+    symbols, borders, case = segment_words(pieces, symbols, np.searchsorted(lead, np.arange(len(first) + 1)), codes, keys, dropout)
+    symbols, borders = _spell_missing(pieces, symbols, borders)
+    sizes = np.diff(borders)[case]
+    return symbols[_runs(borders[:-1][case], sizes)], np.concatenate([[0], np.cumsum(sizes)])[words.first]
 
 
 def decode(pieces: Pieces, ids: np.ndarray, first: np.ndarray) -> list[bytes]:
@@ -180,11 +278,11 @@ def encode_documents(docs: DataFrame, model: bytes, seed: int = 0, dropout: floa
     """``docs(doc_id, text)`` -> ``doc_id``, ``n_tokens``, ``ids`` and ``restored`` (decoding gives the text back).
 
     Whole texts are encoded.  A null or empty text has no ids and counts as
-    restored.  Rows with the same doc_id use the same variant, so repeated
-    rows get equal ids; rows without one are variant 0.
+    restored.  Skipped merges depend on the doc_id, and on the text in rows
+    without one, so repeated rows get equal ids.
     """
     pieces = docs.sparkSession.sparkContext.broadcast(load_pieces(model))
-    variant = F.coalesce(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(VARIANTS)), F.lit(0))
+    variant = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = pieces.value

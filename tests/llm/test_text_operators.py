@@ -150,6 +150,24 @@ def test_subwords_match_the_library_and_restore_texts():
     assert subwords.decode(pieces, varied, at) == [t.encode() for t in texts]
 
 
+def test_subwords_vary_with_every_occurrence():
+    pieces = subwords.load_pieces(tokenizer_file("piece_bpe_32k.model"))
+    cuts = lambda ids: {tuple(line) for line in np.split(ids, np.flatnonzero(ids == ids[-1]) + 1)}
+    ids, _ = subwords.encode(pieces, pa.array(["internationally\n" * 3000]), np.array([1]), 0, 0.1)
+    assert len(cuts(ids)) > 20
+    many, _ = subwords.encode(pieces, pa.array(["internationally\n"] * 3000), np.arange(3000), 0, 0.1)
+    assert len(cuts(many)) > 20
+
+
+def test_long_and_short_words_skip_the_same_merges(monkeypatch):
+    pieces = subwords.load_pieces(tokenizer_file("piece_bpe_32k.model"))
+    texts = pa.array([t for t in sample_texts() if t])
+    one, _ = subwords.encode(pieces, texts, np.arange(len(texts)), 0, 0.2)
+    monkeypatch.setattr(subwords, "LONG_WORD", 2)
+    other, _ = subwords.encode(pieces, texts, np.arange(len(texts)), 0, 0.2)
+    assert one.tolist() == other.tolist()
+
+
 def test_token_files_restore_the_ids():
     from tokenizers import Tokenizer
 
