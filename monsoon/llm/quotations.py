@@ -3,7 +3,8 @@
 A reply repeats earlier messages in lines that begin with ``>``, one mark for
 each level.  Every quoted line is hashed after normalisation and joined to
 the first message of its thread that wrote it.  A message answers the one
-that most of its first-level quotes come from.  Following the answers up
+that most of its first-level quotes come from, or those of the next level
+when no message has written them.  Following the answers up
 gives each message its conversation and its depth in it; the quotes
 themselves are left out of the text.
 """
@@ -39,7 +40,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     ``conv_id, root, depth, turn`` reads each conversation in reply order.
 
     A quote counts only for an earlier turn of the same thread; of equal
-    lines the earliest is the original.  When two messages supply as many
+    lines the earliest is the original.  Only quotes of the shallowest level
+    with an original decide what a message answers.  When two messages supply as many
     lines, the later one is answered.  Null texts are empty.  Rows without
     conv_id or turn answer nothing and are their own root.  Repeated rows
     stay, with equal results.
@@ -52,7 +54,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         F.filter(lines, lambda line: (quote_level(line) > 0) & (_normalised(line) != "")).alias("quoted"),
     )
     quoting = parsed.filter(F.size("quoted") > 0).select("conv_id", "turn", F.explode("quoted").alias("line"))
-    quotes = quoting.filter(quote_level(F.col("line")) == 1).select("conv_id", "turn", F.xxhash64(_normalised(F.col("line"))).alias("passage")).distinct()
+    quotes = quoting.select("conv_id", "turn", quote_level(F.col("line")).alias("level"), F.xxhash64(_normalised(F.col("line"))).alias("passage")).distinct()
     originals = (
         parsed.select("conv_id", F.col("turn").alias("source"), F.explode("own").alias("line"))
         .select("conv_id", "source", _normalised(F.col("line")).alias("line")).filter("line != ''")
@@ -60,8 +62,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     )
     answers = (
         quotes.join(originals, ["conv_id", "passage"]).filter("source < turn")
-        .groupBy("conv_id", "turn", "source").agg(F.count("*").alias("n"))
-        .groupBy("conv_id", "turn").agg(F.max(F.struct("n", "source"))["source"].alias("reply_to"))
+        .groupBy("conv_id", "turn", "level", "source").agg(F.count("*").alias("n"))
+        .groupBy("conv_id", "turn").agg(F.max(F.struct(-F.col("level"), "n", "source"))["source"].alias("reply_to"))
     )
     # Every message points to the one it answers; each round doubles the distance
     # of those that have not reached the start of their conversation.

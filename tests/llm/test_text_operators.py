@@ -129,6 +129,13 @@ def test_quotations_link_to_their_originals(spark):
     ]
 
 
+def test_deeper_quotes_link_when_the_message_between_is_empty(spark):
+    # Made-up turns; the second one has lost its text.
+    turns = [(1, 0, "u", "First thought"), (1, 1, "a", None), (1, 2, "u", "> > First thought\nThanks"), (1, 3, "a", "> > First thought\n> Thanks\nWelcome")]
+    found = {r["turn"]: r for r in link_quotations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
+    assert [(found[t]["reply_to"], found[t]["root"], found[t]["depth"]) for t in range(4)] == [(None, 0, 0), (None, 1, 0), (0, 0, 1), (2, 0, 2)]
+
+
 def tokenizer_file(name: str) -> bytes:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
