@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,8 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_IN_ARTICLE = re.compile(r"/(?:article|main)(?=[/.]|$)")
+_CAPTION = re.compile(r"/h[1-6](?=[/.]|$)|\.(?:author|byline|date|headline|meta|published|subtitle|time|title|updated)(?=[/.]|$)")
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
@@ -115,27 +118,36 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
     return blocks
 
 
+def _body(blocks: list[tuple[str, str]]) -> int:
+    """A hash of a page's texts without its headings, dates and names, which differ between copies of an article."""
+    texts = "\n".join(text for path, text in blocks if not _CAPTION.search(path))
+    return int.from_bytes(blake2b((texts or repr(blocks)).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per page and node without text, and one per page, node and distinct text."""
+    """A row per page and node without text, and one per page, node and distinct text; nodes inside an article have none."""
     for part in slices(batches, "html"):
-        keys, sites, nodes, texts = [], [], [], []
+        keys, sites, nodes, texts, bodies = [], [], [], [], []
         for key, site, page in zip(*(part.column(c).to_pylist() for c in ("key", "site", "html"))):
-            blocks = set(page_blocks(page))
+            found = page_blocks(page)
+            blocks = {block for block in found if not _IN_ARTICLE.search(block[0])}
             rows = [(path, None) for path in {path for path, _ in blocks}] + list(blocks)
             keys += [key] * len(rows)
             sites += [site] * len(rows)
             nodes += [path for path, _ in rows]
             texts += [text for _, text in rows]
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sites, pa.string()), pa.array(nodes, pa.string()), pa.array(texts, pa.string())], ["key", "site", "path", "text"])
+            bodies += [_body(found)] * len(rows) if rows else []
+        columns = [pa.array(keys, pa.int64()), pa.array(sites, pa.string()), pa.array(nodes, pa.string()), pa.array(texts, pa.string()), pa.array(bodies, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["key", "site", "path", "text", "body"])
 
 
 def unimportant_nodes(content: DataFrame) -> DataFrame:
-    """``content(node, text)``, a row per page, with a null text for the node itself -> nodes of low importance.
+    """``content(node, text, body)``, a row per page, with a null text for the node itself -> nodes of low importance.
 
-    A text on k of a node's m pages has the entropy log k / log m; a node's
+    Pages with the same body are copies of one article and count as one page.  A text on k of a node's m pages has the entropy log k / log m; a node's
     importance is 1 less the mean entropy of its texts.
     """
-    spread = content.groupBy("node", "text").agg(F.count("*").alias("pages"))
+    spread = content.select("node", "text", "body").distinct().groupBy("node", "text").agg(F.count("*").alias("pages"))
     tree = spread.groupBy("node").agg(
         F.max(F.when(F.col("text").isNull(), F.col("pages"))).alias("pages"), F.avg(F.when(F.col("text").isNotNull(), F.log("pages"))).alias("entropy")
     )
@@ -146,14 +158,15 @@ def extract_page_text(pages: DataFrame) -> DataFrame:
     """``pages(page_id, url, html)`` -> ``page_id``, ``url``, ``text`` (blocks in page order, one per line).
 
     A null or empty page has an empty text.  Pages without a host are not
-    merged with others.  A page of which every branch is unimportant, such as
+    merged with others.  What is inside an ``article`` or ``main`` element is
+    never cut for being repeated.  A page of which every branch is unimportant, such as
     one of many copies, keeps them all.  Repeated rows stay.
     """
     host = F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]+)", 1))
     keyed = pages.select("page_id", "url", "html", F.xxhash64("page_id", "url", "html").alias("key"))
     sited = keyed.select("key", "html", F.when(F.length(host) > 0, host).otherwise(F.col("key").cast("string")).alias("site"))
-    found = sited.mapInArrow(_nodes, "key long, site string, path string, text string").select(
-        "key", "path", F.xxhash64("site", "path").alias("node"), F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text")
+    found = sited.mapInArrow(_nodes, "key long, site string, path string, text string, body long").select(
+        "key", "path", "body", F.xxhash64("site", "path").alias("node"), F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text")
     )
     cut = unimportant_nodes(found)
     per_page = found.filter("text is null").join(cut, "node").groupBy("key").agg(F.collect_set("path").alias("cut"))

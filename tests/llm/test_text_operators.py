@@ -121,6 +121,15 @@ def test_page_blocks_and_site_template(spark):
     assert found == {**{i: f"Text number {i}" for i in range(8)}, 9: ""}
 
 
+def test_repeated_articles_keep_their_text(spark):
+    body = "<p>The whole story.</p><p>It goes on.</p>"
+    pages = [(i, "http://a.example/x", f"<h1>Title {i}</h1>{body}") for i in range(6)]
+    pages += [(10 + i, "http://b.example/x", f"<div>Same</div><article><h1>Title {i}</h1>{body}</article><section>Note {i}</section>") for i in range(6)]
+    found = {r["page_id"]: r["text"] for r in extract_page_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    story = "The whole story.\nIt goes on."
+    assert found == {**{i: f"Title {i}\n{story}" for i in range(6)}, **{10 + i: f"Title {i}\n{story}\nNote {i}" for i in range(6)}}
+
+
 def test_quotations_link_to_their_originals(spark):
     turns = [(1, 0, "u", "First thought\nmore"), (1, 1, "a", "> First thought\nAn answer"), (1, 2, "u", "> > First thought\n> An answer\nThanks"), (1, 3, "a", None)]
     found = {r["turn"]: r for r in link_quotations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
