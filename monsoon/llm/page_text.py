@@ -7,7 +7,8 @@ has an entropy near 1 and makes its node unimportant; content of one page
 only makes it important.  Branches of low importance are cut from each page.
 
 Elements that say what they are (navigation, adverts, forms, comments ...)
-are cut without looking at other pages.
+are cut without looking at other pages, unless the article is inside them:
+then the word that marks them describes the page's layout.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ MARKS = frozenset(
 # These mark a site's header; inside an article they belong to it.
 HEADS = frozenset("header masthead".split())
 ARTICLES = frozenset("article main".split())
+# Words in their class or id describe the layout.
+WHOLE_PAGE = frozenset("html body".split())
 # An element that starts while one of these is open ends that one first.
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
@@ -67,8 +70,11 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
     """Blocks of a page that may be main text, in order: element path and text."""
     page = page or ""
     blocks: list[tuple[str, str]] = []
-    # Open elements: tag, path, whether set aside, whether inside an article.
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    # Of each block, the marked elements around it and the article it is in (0 for none).
+    places: list[tuple[frozenset[int], int]] = []
+    articles: list[frozenset[int]] = [frozenset()]
+    # Open elements: tag, path, whether set aside, whether inside an article, and their places.
+    stack: list[tuple[str, str, bool, bool, frozenset[int], int]] = [("", "", False, False, frozenset(), 0)]
     pending: list[str] = []
     at = 0
 
@@ -78,6 +84,7 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
         if text:
             path = next(path for tag, path, *_ in reversed(stack) if tag not in INLINE)
             blocks.append((path, text))
+            places.append(stack[-1][4:])
 
     for found in _MARKUP.finditer(page):
         if found.start() > at and not stack[-1][2]:
@@ -106,16 +113,49 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
                     del stack[i:]
                 elif stack[i][0] not in INLINE:
                     break
-        _, path, aside, article = stack[-1]
+        _, path, aside, article, marks, number = stack[-1]
         attributes = found["attributes"]
         names = sorted({part.lower() for groups in _NAMES.findall(attributes) for part in _PART.findall("".join(groups))}) if attributes.strip() else []
-        aside = aside or tag in SET_ASIDE or not MARKS.isdisjoint(names) or bool(attributes and _HIDDEN.search(attributes))
-        aside = aside or not article and (tag in HEADS or not HEADS.isdisjoint(names))
-        stack.append((tag, f"{path}/{'.'.join([tag, *(n for n in names if not n.isdigit())])}", aside, article or tag in ARTICLES or "main" in names))
+        aside = aside or tag in SET_ASIDE or bool(attributes and _HIDDEN.search(attributes)) or not article and tag in HEADS
+        if tag not in WHOLE_PAGE and (not MARKS.isdisjoint(names) or not article and not HEADS.isdisjoint(names)):
+            marks |= {found.start()}
+        if tag in ARTICLES and not number and not aside:
+            number = len(articles)
+            articles.append(marks)
+        stack.append((tag, f"{path}/{'.'.join([tag, *(n for n in names if not n.isdigit())])}", aside, article or tag in ARTICLES or "main" in names, marks, number))
     if not stack[-1][2]:
         pending.append(page[at:])
     flush()
-    return blocks
+    if not any(marks for marks, _ in places):
+        return blocks
+    around = _around_article(blocks, places, articles)
+    return [block for block, (marks, _) in zip(blocks, places) if marks <= around]
+
+
+def _around_article(blocks: list[tuple[str, str]], places: list[tuple[frozenset[int], int]], articles: list[frozenset[int]]) -> frozenset[int]:
+    """The marked elements that contain a page's article.
+
+    The article is the ``article`` or ``main`` element with most text, but not
+    one in more marked elements than another (a comment), or with less text than
+    the paragraphs outside of marked elements (a teaser).  In a page without one
+    it is what has paragraphs and the main heading, or the longest paragraph if
+    all text is in marked elements.
+    """
+    tags = [path.rpartition("/")[2].partition(".")[0] for path, _ in blocks]
+    paragraphs = [(len(text), marks) for tag, (_, text), (marks, _) in zip(tags, blocks, places) if tag == "p"]
+    sizes = [0] * len(articles)
+    for (_, text), (marks, number) in zip(blocks, places):
+        if number and marks <= articles[number]:
+            sizes[number] += len(text)
+    filled = {marks for marks, size in zip(articles, sizes) if size}
+    size, number = max((size, -i) for i, size in enumerate(sizes) if not any(marks < articles[i] for marks in filled))
+    if size > sum(length for length, marks in paragraphs if not marks):
+        return articles[-number]
+    heading = next((marks for tag, (marks, _) in zip(tags, places) if tag == "h1"), frozenset())
+    around = heading & frozenset().union(*(marks for _, marks in paragraphs))
+    if paragraphs and not any(marks <= around for marks, _ in places):
+        return max(paragraphs, key=lambda p: p[0])[1]
+    return around
 
 
 def _body(blocks: list[tuple[str, str]]) -> int:

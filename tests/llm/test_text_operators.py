@@ -130,6 +130,16 @@ def test_repeated_articles_keep_their_text(spark):
     assert found == {**{i: f"Title {i}\n{story}" for i in range(6)}, **{10 + i: f"Title {i}\n{story}\nNote {i}" for i in range(6)}}
 
 
+def test_layout_words_do_not_hide_the_article():
+    texts = lambda page: [text for _, text in page_blocks(page)]
+    for name in ("has-sidebar", "no-sidebar", "comments-open", "has-header"):
+        rest = "<div class='sidebar'><article>Teaser</article></div><div class='comments'><p>A long comment on the text</div>"
+        assert texts(f"<html class='{name}'><body class='{name}'><p>Text of the page</p>{rest}</body></html>") == ["Text of the page"]
+        assert texts(f"<body><div class='{name}'><article><p>The whole text</article>{rest}</div>") == ["The whole text"]
+        assert texts(f"<div class='{name}'><h1>Title</h1><p>Text</p><div class='comments'><p>A comment</div></div><div>End</div>") == ["Title", "Text", "End"]
+        assert texts(f"<div class='{name}'><p>Text</p></div>") == ["Text"]
+
+
 def test_quotations_link_to_their_originals(spark):
     turns = [(1, 0, "u", "First thought\nmore"), (1, 1, "a", "> First thought\nAn answer"), (1, 2, "u", "> > First thought\n> An answer\nThanks"), (1, 3, "a", None)]
     found = {r["turn"]: r for r in link_quotations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
