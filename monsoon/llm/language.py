@@ -2,9 +2,9 @@
 
 Each language gets a model of four-character sequences, learned from all its
 texts.  Spark counts the sequences and computes the smoothed probabilities;
-the result is one sorted array of hashes per language and length, of at most
-2**22 entries whatever the corpus size.  A text gets the language with the lowest cross-entropy
-per character, and is marked as rejected when that is higher than nearly all
+the result is one sorted array of sequences per language and length, which
+grows with the distinct sequences of the corpus.  A text gets the language
+with the lowest cross-entropy per character, and is marked as rejected when that is higher than nearly all
 texts of the language reached in a part of the corpus kept out of the counts.
 
 Case, digits, punctuation and white space don't matter: letters are
@@ -22,12 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monsoon.llm.words import mix, slices
+from monsoon.llm.words import slices
 from monsoon.session import use_checkpoint_root
 from monsoon.sources.tables import read_table
 
 ORDER = 4
-SLOT_BITS = 22
 SLICE_BYTES = 4 << 20
 REJECT_SHARE = 0.001  # of known texts of a language, how many its rejection limit gives up
 SHARPNESS = 20.0  # characters that count towards the score, as texts' characters aren't independent
@@ -114,39 +113,30 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     return out
 
 
-def _slots(grams: np.ndarray) -> np.ndarray:
-    return (mix(grams + np.uint64(1)) >> np.uint64(64 - SLOT_BITS)).astype(np.uint32)
-
-
 def collect_model(table: DataFrame) -> dict[str, dict[tuple[int, str], tuple[np.ndarray, np.ndarray]]]:
-    """Language -> (length, kind) -> sorted hashes and their values."""
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = _slots(batch.column("gram").to_numpy().view(np.uint64)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("lang", "length", "kind", "value")), pa.array(grams)], ["lang", "length", "kind", "value", "slot"])
-
-    slots = table.mapInArrow(hashed, "lang string, length int, kind string, value double, slot int")
-    rows = slots.groupBy("lang", "length", "kind", "slot").agg(F.max("value").cast("float").alias("value")).toArrow().to_pandas()
+    """Language -> (length, kind) -> sorted sequences and their values."""
+    rows = table.select("lang", "length", "kind", "gram", F.col("value").cast("float").alias("value")).toArrow().to_pandas()
     model: dict = {}
-    for (lang, length, kind), own in rows.sort_values("slot").groupby(["lang", "length", "kind"], sort=True):
-        model.setdefault(lang, {})[length, kind] = (own["slot"].to_numpy(np.uint32), own["value"].to_numpy(np.float32))
+    for (lang, length, kind), own in rows.groupby(["lang", "length", "kind"], sort=True):
+        grams = own["gram"].to_numpy().view(np.uint64)
+        order = np.argsort(grams)
+        model.setdefault(lang, {})[length, kind] = (grams[order], own["value"].to_numpy(np.float32)[order])
     return model
 
 
 def log_probabilities(model: dict, grams: np.ndarray) -> np.ndarray:
     """Of each four characters (row) in each language (column): log probability of the last one."""
     out = np.empty((len(grams), len(model)))
-    slots = {("p", k): _slots(grams & np.uint64((1 << 16 * k) - 1)) for k in range(1, ORDER + 1)}
-    slots |= {("b", k): _slots(grams >> np.uint64(16) & np.uint64((1 << 16 * (k - 1)) - 1)) for k in range(1, ORDER + 1)}
+    wanted = {("p", k): grams & np.uint64((1 << 16 * k) - 1) for k in range(1, ORDER + 1)}
+    wanted |= {("b", k): grams >> np.uint64(16) & np.uint64((1 << 16 * (k - 1)) - 1) for k in range(1, ORDER + 1)}
     for column, tables in enumerate(model.values()):
         # Unseen in every length: one over the number of characters, and one.
         value = np.full(len(grams), -np.log(len(tables[1, "p"][0]) + 1))
         for length in range(1, ORDER + 1):
             for kind in ("b", "p"):
                 keys, values = tables[length, kind]
-                at = np.minimum(np.searchsorted(keys, slots[kind, length]), len(keys) - 1)
-                found = keys[at] == slots[kind, length]
+                at = np.minimum(np.searchsorted(keys, wanted[kind, length]), len(keys) - 1)
+                found = keys[at] == wanted[kind, length]
                 value = np.where(found, values[at] if kind == "p" else value + values[at], value)
         out[:, column] = value
     return out

@@ -13,7 +13,7 @@ import pytest
 
 from monsoon.llm import subwords, token_files
 from monsoon.llm.decontamination import find_benchmark_passages
-from monsoon.llm.language import identify_languages
+from monsoon.llm.language import collect_model, identify_languages, log_probabilities
 from monsoon.llm.near_duplicates import near_duplicates
 from monsoon.llm.page_text import extract_page_text, page_blocks
 from monsoon.llm.quality_rules import score_quality
@@ -113,6 +113,15 @@ def test_languages_of_unseen_texts(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in found.collect()} == {1: "en", 2: "de", 3: "und", 4: "und"}
 
 
+def test_language_model_keeps_every_sequence_apart(spark):
+    # Enough made-up sequences to fill most of a table of 2**22 places.
+    seen = spark.range(1, 3_000_001).selectExpr("'aa' lang", "4 length", "'p' kind", "id * 65536 + 97 gram", "0D value")
+    shorter = spark.sql("select 'aa' lang, length, kind, 97L gram, -1D value from values (1, 'p'), (1, 'b'), (2, 'p'), (2, 'b'), (3, 'p'), (3, 'b'), (4, 'b') t(length, kind)")
+    model = collect_model(seen.unionByName(shorter))
+    unseen = np.arange(1, 100_001, dtype=np.uint64) << np.uint64(16) | np.uint64(98)
+    assert (log_probabilities(model, unseen) < 0).all()
+
+
 def test_page_blocks_and_site_template(spark):
     page = "<nav>Menu</nav><script>x('</p>')</script><article><h1>A &amp; B</h1><p>One<br>two <b>three<p>Four</article><div class='user-comments'>no</div>"
     assert [text for _, text in page_blocks(page)] == ["A & B", "One two three", "Four"]
