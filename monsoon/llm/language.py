@@ -5,7 +5,8 @@ texts.  Spark counts the sequences and computes the smoothed probabilities;
 the result is one sorted array of sequences per language and length, which
 grows with the distinct sequences of the corpus.  A text gets the language
 with the lowest cross-entropy per character, and is marked as rejected when that is higher than nearly all
-texts of the language reached in a part of the corpus kept out of the counts.
+texts of the language reached in a part of the corpus, under a model that had
+not counted that part.
 
 Case, digits, punctuation and white space don't matter: letters are
 lower-cased and everything else is a space.
@@ -177,10 +178,13 @@ def identify_languages(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
     use_checkpoint_root(docs.sparkSession)
     known = known.select("text", "lang", (F.pmod(F.xxhash64("text"), F.lit(10)) == 0).alias("calibrates")).filter("lang is not null and text is not null")
-    counts = known.filter("not calibrates").select("text", "lang").mapInArrow(_count, "lang string, gram long, n long")
-    model = collect_model(kneser_ney(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint()))
-    own = _score(known.filter("calibrates").select("text", "lang"), model).filter("lang = lang_pred")
-    limits = own.groupBy("lang_pred").agg(F.percentile_approx("entropy", 1 - REJECT_SHARE, 10_000).alias("limit"))
+    parts = [
+        known.filter(part).select("text", "lang").mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint()
+        for part in ("not calibrates", "calibrates")
+    ]
+    own = _score(known.filter("calibrates").select("text", "lang"), collect_model(kneser_ney(parts[0]))).filter("lang = lang_pred")
+    limits = own.groupBy("lang_pred").agg(F.percentile_approx("entropy", 1 - REJECT_SHARE, 10_000).alias("limit")).checkpoint()
+    model = collect_model(kneser_ney(parts[0].unionByName(parts[1]).groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint()))
     return _score(docs.select("doc_id", "text"), model).join(limits, "lang_pred", "left").select(
         "doc_id", "lang_pred", "score", F.nanvl("entropy", F.lit(None)).alias("entropy"), F.coalesce(F.col("entropy") > F.col("limit"), F.lit(False)).alias("rejected")
     )

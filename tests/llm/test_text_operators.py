@@ -122,6 +122,15 @@ def test_language_model_keeps_every_sequence_apart(spark):
     assert (log_probabilities(model, unseen) < 0).all()
 
 
+def test_a_language_of_one_repeated_text_is_learned(spark):
+    # Made-up texts; about one in ten is set aside to calibrate, whatever its number of copies.
+    rng = random.Random(4)
+    texts = ["".join(rng.choice(letters) for _ in range(60)) for letters in (chr(a) + chr(a + 1) + chr(a + 2) for a in range(0x4E00, 0x4E00 + 120, 3))]
+    rows = [(i, text, f"l{i:02}") for i, text in enumerate(texts) for _ in range(3)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {(r["doc_id"], r["lang_pred"]) for r in identify_languages(known, known).collect()} == {(i, lang) for i, _, lang in rows}
+
+
 def test_page_blocks_and_site_template(spark):
     page = "<nav>Menu</nav><script>x('</p>')</script><article><h1>A &amp; B</h1><p>One<br>two <b>three<p>Four</article><div class='user-comments'>no</div>"
     assert [text for _, text in page_blocks(page)] == ["A & B", "One two three", "Four"]
