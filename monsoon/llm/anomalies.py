@@ -23,7 +23,7 @@ from monsoon.sources.tables import read_table
 
 TREES = 200
 TREE_ROWS = 256
-SAMPLE_ROWS = 20_000  # labelled rows, at most, that grow the forest and set the threshold
+SAMPLE_ROWS = 20_000  # labelled rows, at most, that grow the forest
 CLEAN_LOSS = 0.005  # share of good labelled rows that the threshold may reject
 FEATURES = ["word_length", "symbol_share", "upper_share", "mark_share"]
 BASE_RULES = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
@@ -74,35 +74,38 @@ def anomaly(forest: dict[str, np.ndarray], rows: np.ndarray) -> np.ndarray:
     return 2.0 ** (-total / len(forest["length"]) / max(float(forest["expected"]), 1e-9))
 
 
+def _with_anomaly(rows: DataFrame, forest: dict[str, np.ndarray] | None) -> DataFrame:
+    names = [*rows.columns, "anomaly"]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = np.column_stack([batch.column(name).to_numpy() for name in FEATURES])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(anomaly(forest, own) if forest else np.zeros(len(own)))], names)
+
+    return rows.mapInArrow(score, T.StructType([*rows.schema, T.StructField("anomaly", T.DoubleType())]))
+
+
 def rule_anomalies(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs(doc_id, text)`` -> statistics, ``base_failed``, ``anomaly`` and ``kept`` of each row.
 
     ``labels(doc_id, quality)`` marks good rows with 1 and bad ones with 0.
-    The forest and its threshold come from at most ``SAMPLE_ROWS`` labelled
-    rows that pass the base rules, chosen by a hash of their id; the threshold is the lowest that
-    rejects at most ``CLEAN_LOSS`` of the good ones.  Without good labelled
+    The forest comes from at most ``SAMPLE_ROWS`` labelled rows that pass the
+    base rules, chosen by a hash of their id.  The threshold is the lowest that
+    rejects at most ``CLEAN_LOSS`` of all good ones (to a millionth of them).  Without good labelled
     rows only the base rules reject.  A null text counts as empty and fails
     the base rules; repeated rows stay and get equal results.
     """
     use_checkpoint_root(docs.sparkSession)
     counts = text_statistics(docs).checkpoint()
     marked = labels.select("doc_id", "quality").dropna().distinct()
-    sample = (
-        counts.filter(f"not ({BASE_RULES})").join(marked, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality", *FEATURES).limit(SAMPLE_ROWS).select("quality", *FEATURES).toPandas()
-    )
-    rows = sample[FEATURES].to_numpy(float)
-    good = rows[sample["quality"].to_numpy() == 1]
-    forest = grow_forest(rows) if len(good) else None
-    limit = float(np.quantile(anomaly(forest, good), 1 - CLEAN_LOSS)) if forest else 1.0
-    names = [*counts.columns, "anomaly"]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = np.column_stack([batch.column(name).to_numpy() for name in FEATURES])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(anomaly(forest, own) if forest else np.zeros(len(own)))], names)
-
-    scored = counts.mapInArrow(score, T.StructType([*counts.schema, T.StructField("anomaly", T.DoubleType())]))
-    return scored.withColumn("base_failed", F.expr(BASE_RULES)).withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= limit))
+    labelled = counts.filter(f"not ({BASE_RULES})").join(marked, "doc_id")
+    rows = labelled.orderBy(F.xxhash64("doc_id"), "doc_id", "quality", *FEATURES).limit(SAMPLE_ROWS).select(*FEATURES).toPandas().to_numpy(float)
+    forest = grow_forest(rows) if len(rows) else None
+    good = _with_anomaly(labelled.filter("quality = 1").select(*FEATURES), forest)
+    limit = good.agg(F.percentile_approx("anomaly", 1 - CLEAN_LOSS, 1_000_000)).first()[0]
+    if limit is None:
+        forest, limit = None, 1.0
+    return _with_anomaly(counts, forest).withColumn("base_failed", F.expr(BASE_RULES)).withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= limit))
 
 
 def document_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

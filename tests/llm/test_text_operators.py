@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from monsoon.llm import subwords, token_files
+from monsoon.llm import anomalies, subwords, token_files
 from monsoon.llm.decontamination import find_benchmark_passages
 from monsoon.llm.language import collect_model, identify_languages, log_probabilities
 from monsoon.llm.near_duplicates import near_duplicates
@@ -131,6 +131,16 @@ def test_a_language_of_one_repeated_text_is_learned(spark):
     assert {(r["doc_id"], r["lang_pred"]) for r in identify_languages(known, known).collect()} == {(i, lang) for i, _, lang in rows}
 
 
+def test_anomaly_threshold_covers_all_good_rows(spark, monkeypatch):
+    monkeypatch.setattr(anomalies, "SAMPLE_ROWS", 40)
+    rng = random.Random(6)
+    word = lambda share: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 12))) + ("," if rng.random() < share else " X" if rng.random() < share else "")
+    rows = [(i, " ".join(word(share) for _ in range(60)), 1) for i in range(1000) for share in [rng.random() / 3]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    verdicts = rule_anomalies(docs.select("doc_id", "text"), docs.select("doc_id", "quality")).collect()
+    assert 0 < sum(not r["kept"] for r in verdicts) <= anomalies.CLEAN_LOSS * len(rows)
+
+
 def test_page_blocks_and_site_template(spark):
     page = "<nav>Menu</nav><script>x('</p>')</script><article><h1>A &amp; B</h1><p>One<br>two <b>three<p>Four</article><div class='user-comments'>no</div>"
     assert [text for _, text in page_blocks(page)] == ["A & B", "One two three", "Four"]
