@@ -178,13 +178,14 @@ def identify_languages(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
     use_checkpoint_root(docs.sparkSession)
     known = known.select("text", "lang", (F.pmod(F.xxhash64("text"), F.lit(10)) == 0).alias("calibrates")).filter("lang is not null and text is not null")
-    parts = [
-        known.filter(part).select("text", "lang").mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint()
-        for part in ("not calibrates", "calibrates")
-    ]
-    own = _score(known.filter("calibrates").select("text", "lang"), collect_model(kneser_ney(parts[0]))).filter("lang = lang_pred")
-    limits = own.groupBy("lang_pred").agg(F.percentile_approx("entropy", 1 - REJECT_SHARE, 10_000).alias("limit")).checkpoint()
-    model = collect_model(kneser_ney(parts[0].unionByName(parts[1]).groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint()))
+    # Two models of each language in one pass: "+" learns from all its texts, "-" only from those that don't calibrate.
+    counts = known.select("text", F.concat(F.when(F.col("calibrates"), "+").otherwise("-"), "lang").alias("lang")).mapInArrow(_count, "lang string, gram long, n long")
+    signs = F.when(F.col("lang").startswith("-"), F.array(F.lit("-"), F.lit("+"))).otherwise(F.array(F.lit("+")))
+    both = counts.select(F.explode(signs).alias("sign"), "lang", "gram", "n").select(F.concat("sign", F.expr("substring(lang, 2)")).alias("lang"), "gram", "n")
+    models = collect_model(kneser_ney(both.groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint()))
+    partial, model = ({name[1:]: own for name, own in models.items() if name[0] == sign} for sign in "-+")
+    own = _score(known.filter("calibrates").select("text", "lang"), partial).filter("lang = lang_pred")
+    limits = own.groupBy("lang_pred").agg(F.percentile_approx("entropy", 1 - REJECT_SHARE, 10_000).alias("limit"))
     return _score(docs.select("doc_id", "text"), model).join(limits, "lang_pred", "left").select(
         "doc_id", "lang_pred", "score", F.nanvl("entropy", F.lit(None)).alias("entropy"), F.coalesce(F.col("entropy") > F.col("limit"), F.lit(False)).alias("rejected")
     )
