@@ -54,8 +54,8 @@ LOCATION_SCHEMA = T.StructType([
     T.StructField("timezone", T.IntegerType()),
 ])
 
-# A measure given as a string that JSON readers accept as a number.
-QUOTED_NON_NUMBER = r'"(temp|speed|humidity|lat|lon)"\s*:\s*"[+-]?(?:NaN|INF|Infinity)"'
+# Strings that Spark reads as an infinite number, besides "Infinity" and "-Infinity".
+OTHER_INFINITIES = r'"(temp|speed|humidity|lat|lon)"\s*:\s*"(?:[+-]?INF|\+Infinity)"'
 
 KELVIN_OFFSET = 273.15
 MAX_TEXT_CHARS = 100
@@ -79,11 +79,11 @@ def parse_document(text: Column, schema: T.StructType = DOCUMENT_SCHEMA) -> Colu
     """Parse document text against ``schema`` (permissive: bad fields become NULL).
 
     The document is read as the only element of an array inside an object, so
-    that text or a bracket after its end makes it unparsable.  The reader would take a measure
-    written as the string ``"NaN"`` or ``"Infinity"`` for a number; such
-    strings are blanked first.
+    that text or a bracket after its end makes it unparsable.  The strings
+    ``"NaN"``, ``"Infinity"`` and ``"-Infinity"`` give that value in a double
+    field; other strings, such as ``"INF"`` or ``"300.0"``, give NULL.
     """
-    clean = F.regexp_replace(text, QUOTED_NON_NUMBER, '"$1":""')
+    clean = F.when(text.contains("INF") | text.contains("+Inf"), F.regexp_replace(text, OTHER_INFINITIES, '"$1":""')).otherwise(text)
     around = T.StructType([T.StructField("documents", T.ArrayType(schema))])
     return F.get(F.from_json(F.concat(F.lit('{"documents":['), clean, F.lit("]}")), around)["documents"], F.lit(0))
 

@@ -68,5 +68,6 @@ def distinct_requests(responses: DataFrame) -> DataFrame:
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """One row per logged request with its ``outcome``."""
-    return distinct_requests(responses).withColumn("outcome", fetch_outcome(F.col("status_code"), F.col("body")))
+    """One row per logged request with its ``outcome``.  It is found before
+    copies are removed, so that bodies nobody asks for are never shuffled."""
+    return distinct_requests(responses.withColumn("outcome", fetch_outcome(F.col("status_code"), F.col("body"))))

@@ -2,61 +2,27 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task,
 and ``monotonically_increasing_id()`` is not dense.  Here rows are split into
-buckets by a deterministic function of their order key (a hash into 65,536
-buckets, or ranges of sampled quantiles when ids must follow the order),
-numbered inside each (group, bucket) with a window, and shifted by the
-running total of the bucket sizes before them.  The bucket-size table has at
-most ``groups x buckets`` rows, so broadcasting it is bounded; ``group``
-must therefore be a low-cardinality column such as a target table.  Ids do
-not depend on the number of partitions or tasks.
+parts, numbered inside each part, and shifted by the running total of the
+parts before them.  :func:`dense_ids` parts rows by a hash of their key into
+65,536 buckets; :func:`ordered_ids`, whose ids follow an order, by ranges of
+all its columns, so that ties in the first ones do not collect in one task.
+The table of part sizes has one row per part (and group), so broadcasting it
+is bounded; ``group`` must therefore be a low-cardinality column such as a
+target table.  Ids do not depend on the number of partitions or tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from monsoon.session import use_checkpoint_root
 
 # Hash buckets: fixed, so ids never depend on partitioning; the bucket-size
 # table has at most this many rows per group, whatever the data size.
 HASH_BUCKETS = 1 << 16
-# Ordered ids: about this many rows per range bucket, at most HASH_BUCKETS buckets.
-ROWS_PER_BUCKET = 1_000_000
-
-
-def ordered_buckets(df: DataFrame) -> int:
-    """Range buckets for ordered ids, from the row count (one number)."""
-    n = df.count()
-    return max(1, min(HASH_BUCKETS, -(-n // ROWS_PER_BUCKET)))
-
-
-def _range_bucket(df: DataFrame, lead: str, buckets: int) -> Column:
-    """Bucket number that rises with ``lead``: the count of sampled quantile
-    boundaries strictly below the value, found by binary search over the
-    boundaries (computed once, at most ``buckets - 1`` numbers)."""
-    probs = [i / buckets for i in range(1, buckets)]
-    numeric = df.select(F.col(lead).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
-    bounds = sorted(set(numeric.approxQuantile("_x", probs, 0.001))) if probs else []
-    if not bounds:
-        return F.lit(0)
-
-    @pandas_udf(T.IntegerType())
-    def position(x: pd.Series) -> pd.Series:
-        import numpy as np
-
-        edges = np.asarray(bounds, dtype="float64")
-        out = np.searchsorted(edges, x.to_numpy(dtype="float64", na_value=np.nan), side="left")
-        return pd.Series(out, dtype="int32")
-
-    return position(F.col(lead).cast("double"))
-
-
 def dense_ids(
     df: DataFrame,
     order: Sequence[str],
@@ -64,14 +30,12 @@ def dense_ids(
     start: Column | None = None,
     out: str = "id",
     buckets: int | None = None,
-    ordered: bool = False,
     materialize: bool = True,
 ) -> DataFrame:
     """Add ``out`` = ``start`` + 1, 2, ... n within each ``group``.
 
-    ``order`` must identify rows uniquely within a group.  With ``ordered``
-    the ids follow ``order`` (its first column must be numeric or a time);
-    otherwise which row gets which id is fixed by a hash of ``order``.
+    ``order`` must identify rows uniquely within a group; a hash of it fixes
+    which row gets which id.
     ``start`` is a column of the input (for example the largest id already
     stored for the row's group); it defaults to 0.
 
@@ -81,11 +45,7 @@ def dense_ids(
     cached (a micro-batch).
     """
     group = list(group)
-    if ordered:
-        buckets = buckets or ordered_buckets(df)
-        bucket = _range_bucket(df, order[0], buckets)
-    else:
-        bucket = F.pmod(F.xxhash64(*order), F.lit(buckets or HASH_BUCKETS))
+    bucket = F.pmod(F.xxhash64(*order), F.lit(buckets or HASH_BUCKETS))
     w = Window.partitionBy(*group, "_bk").orderBy(*order)
     numbered = df.withColumn("_bk", bucket.cast("int")).withColumn("_rn", F.row_number().over(w))
     if materialize:
@@ -97,3 +57,22 @@ def dense_ids(
     base = start if start is not None else F.lit(0)
     joined = numbered.join(F.broadcast(offsets), [*group, "_bk"])
     return joined.select(*df.columns, (base + F.col("_off") + F.col("_rn")).cast("bigint").alias(out))
+
+
+def ordered_ids(df: DataFrame, order: Sequence[str | Column], start: Column | None = None, out: str = "id") -> DataFrame:
+    """Add ``out`` = ``start`` + 1, 2, ... n in the order of ``order``, NULLs first.
+
+    ``order`` must identify rows uniquely.  The sorted rows are written once to
+    the checkpoint folder, since both the part sizes and the ids read them.
+    """
+    use_checkpoint_root(df.sparkSession)
+    # A sorted part's number fills the upper bits, a row's place in it the other 33.
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_at", 33).alias("_part")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(part).agg(F.count(F.lit(1)).alias("_c"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    base = start if start is not None else F.lit(0)
+    place = F.col("_at").bitwiseAND((1 << 33) - 1)
+    joined = placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    return joined.select(*df.columns, (base + F.col("_off") + place + 1).cast("bigint").alias(out))

@@ -3,6 +3,8 @@ and the batch extract that publishes successful answers to the topics."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,32 +122,47 @@ def extract_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return o.join(cities, "city_id").select("request_id", "topic", F.encode(F.col("body"), "UTF-8").alias("value"))
 
 
-def extract_report(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """What the extract job reports: cities processed per country and topic,
-    and dropped responses per outcome."""
-    processed = city_count_by_country(spark, tables_dir)
-    dropped = _outcomes(spark, tables_dir).filter(F.col("outcome") != "ok").groupBy("outcome").agg(
-        F.count(F.lit(1)).alias("responses")
+def extract_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What an extract run did per configured country: its cities, their
+    requests by outcome, and cities without any published answer."""
+    o = _outcomes(spark, tables_dir).groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("requests"), *[F.count_if(F.col("outcome") == name).alias(name) for name in ex.OUTCOMES]
+    )
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("requests", *ex.OUTCOMES)]
+    per_country = _assigned(spark, tables_dir).join(o, "city_id", "left").groupBy(F.col("country").alias("country_code")).agg(
+        F.count(F.lit(1)).alias("cities"), *sums, F.count_if(F.coalesce(F.col("ok"), F.lit(0)) == 0).alias("silent_cities")
+    ).withColumnRenamed("ok", "published")
+    # Both sides have at most one row per configured code.
+    regions = read_table(spark, tables_dir, "region_codes", "country_code", "topic")
+    counts = ("cities", "requests", "published", *ex.OUTCOMES[1:], "silent_cities")
+    return regions.join(F.broadcast(per_country), "country_code", "left").select(
+        "country_code", "topic", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
     )
-    return processed, dropped
 
 
-def weather_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch extract: publish every successful answer of an assigned city to
-    its region's topic (here an offline log) and return the published messages."""
-    log = new_work_dir(spark, "weather_extract") + "/log"
+def run_batch_extract(spark: SparkSession, tables_dir: str, root: str, run: str = "extract") -> DataFrame:
+    """Publish every successful answer of an assigned city to its region's
+    topic log ``root/log`` and write the run's report to ``root/report``.
+    A run repeated under its name replaces both.  Returns the messages."""
     messages = extract_messages(spark, tables_dir)
-    publish_to_log(messages.select("topic", "value"), log)
+    publish_to_log(messages, f"{root}/log", run)
+    report = extract_report(spark, tables_dir).withColumn("run", F.lit(run))
+    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{root}/report")
     return messages
 
 
+def weather_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch extract into a fresh folder; returns the published messages."""
+    return run_batch_extract(spark, tables_dir, new_work_dir(spark, "weather_extract"))
+
+
 def end_to_end_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract and load in one batch: publish the extracted messages, then
     decode, validate and load them into both target tables.  Returns the
     stored rows with the request that produced each."""
     root = new_work_dir(spark, "end_to_end_batch")
     messages = extract_messages(spark, tables_dir)
-    publish_to_log(messages.select("topic", "value"), root + "/log")
+    publish_to_log(messages, root + "/log")
     records = messages.select(
         "request_id", "topic", F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
         F.lit(None).cast("timestamp").alias("timestamp"), "value",
@@ -154,8 +171,7 @@ def end_to_end_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_checkpoint_root(spark)
     decoded = decode_records(records, common.region_rows(spark, tables_dir), keep_raw=True, carry=("request_id",)).checkpoint()
     routes = [
-        etl.Route(r.topic, r.table, r.quarantine, r.profile, r.checkpoint, r.trigger, r.writers, order=("request_id",))
-        for r in etl.routes_under(root)
+        replace(r, order=("request_id",)) for r in etl.routes_under(root)
     ]
     etl.create_targets(spark, routes)
     etl.in_parallel([lambda r=r: etl.load_batch(decoded.filter(F.col("topic") == r.topic), 0, r) for r in routes])

@@ -7,13 +7,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monsoon.functions.regions import SOUTHEAST_ASIA, SUBSCRIBED_TOPICS
+from monsoon.functions.regions import SOUTHEAST_ASIA, SUBSCRIBED_TOPICS, country_name, name_map
 from monsoon.functions.times import micros_to_ntz, ntz_date, ntz_micros
 from monsoon.operators.contract import PROFILES, STORED_COLUMNS, conform_types, widened
 from monsoon.operators.dedup import first_by
 from monsoon.operators.extract import assign_region, catalog_entries
-from monsoon.operators.ids import dense_ids
+from monsoon.operators.ids import ordered_ids
 from monsoon.operators.readings import with_acceptance
+from monsoon.operators.series import HOUR_MICROS, nearest_in_time
 from monsoon.plans import common
 from monsoon.plans.common import finite
 from monsoon.session import new_work_dir, use_checkpoint_root
@@ -24,6 +25,7 @@ from monsoon.streaming.etl import in_parallel
 HISTORY_KEY = ("region", "city_name", "country", "time")
 HISTORY_COLUMNS = ("id", "region", "city_name", "country", "time", "temperature", "humidity", "wind_speed", "loaded_at", "batch_id")
 MEASURES = ("temperature", "humidity", "wind_speed")
+SUMMARY_KEY = ("region", "country", "date")
 
 
 def _history(spark, tables_dir) -> DataFrame:
@@ -60,11 +62,10 @@ def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def stored_daily_country_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily summary per region and country of the compacted history."""
-    h = compact_history(_history(spark, tables_dir))
+def daily_country_summary(rows: DataFrame) -> DataFrame:
+    """Daily summary per region and country of stored rows without repeats."""
     t = finite("temperature")
-    return h.groupBy("region", "country", ntz_date(F.col("time")).alias("date")).agg(
+    return rows.groupBy(*SUMMARY_KEY[:2], ntz_date(F.col("time")).alias("date")).agg(
         F.count_distinct("city_name").alias("cities"),
         F.count(F.lit(1)).alias("observations"),
         F.avg(t).alias("avg_temperature"),
@@ -74,6 +75,11 @@ def stored_daily_country_stats(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def stored_daily_country_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily summary per region and country of the compacted history."""
+    return daily_country_summary(compact_history(_history(spark, tables_dir)))
+
+
 def _etl_rows(spark, tables_dir) -> DataFrame:
     """The rows the flagship stores, with their record order, measures as stored."""
     obs = common.observations(spark, tables_dir)
@@ -81,35 +87,83 @@ def _etl_rows(spark, tables_dir) -> DataFrame:
     return stored_measures(rows, "target")
 
 
-def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the flagship's rows into the history by natural key: existing
-    keys keep their smallest id; a key delivered by messages takes the latest
-    published message's measures, else the first stored row's; new keys get
-    fresh ids after the largest stored id, in (time, region, city, country)
-    order."""
-    h = _history(spark, tables_dir)
-    hist = first_by(h, HISTORY_KEY, ("id",), ("id", *MEASURES)).withColumn("_h", F.lit(True))
+def merge_observations(history: DataFrame, loaded: DataFrame) -> DataFrame:
+    """History rows and the flagship's rows merged by natural key.
+
+    A key delivered by messages takes the latest published message's measures,
+    else the first stored row's.  ``id`` is the key's smallest stored id, NULL
+    for a new key."""
+    hist = first_by(history, HISTORY_KEY, ("id",), ("id", *MEASURES))
     msgs = first_by(
-        _etl_rows(spark, tables_dir).withColumnRenamed("target", "region"),
-        HISTORY_KEY, common.PUBLISH_ORDER, MEASURES, last=True,
+        loaded.withColumnRenamed("target", "region"), HISTORY_KEY, common.PUBLISH_ORDER, MEASURES, last=True,
     ).select(*HISTORY_KEY, *[F.col(c).alias("m_" + c) for c in MEASURES], F.lit(True).alias("_m"))
-    merged = hist.join(msgs, list(HISTORY_KEY), "full")
     from_msg = F.coalesce(F.col("_m"), F.lit(False))
-    resolved = merged.select(
+    return hist.join(msgs, list(HISTORY_KEY), "full").select(
         *HISTORY_KEY, "id",
         *[F.when(from_msg, F.col("m_" + c)).otherwise(F.col(c)).alias(c) for c in MEASURES],
     )
+
+
+def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the flagship's rows into the history by natural key: existing
+    keys keep their smallest id; new keys get fresh ids after the largest
+    stored id, in (time, region, city, country) order."""
+    resolved = merge_observations(_history(spark, tables_dir), _etl_rows(spark, tables_dir))
     # Kept keys and new keys both come from the merge; write it once instead
     # of parsing and merging the whole feed for each branch.
     use_checkpoint_root(spark)
     resolved = resolved.checkpoint()
     old = resolved.filter(F.col("id").isNotNull())
-    new = resolved.filter(F.col("id").isNull()).drop("id").withColumn("_tus", ntz_micros(F.col("time")))
-    top = _max_history_id(spark, tables_dir)
-    numbered = dense_ids(new, order=["_tus", "region", "city_name", "country"], start=F.lit(top), ordered=True).drop("_tus")
+    new = resolved.filter(F.col("id").isNull()).drop("id")
+    numbered = ordered_ids(new, ["time", "region", "city_name", "country"], start=F.lit(_max_history_id(spark, tables_dir)))
     return old.unionByName(numbered.select(*old.columns)).select("id", *HISTORY_KEY, *MEASURES)
 
 
+def write_daily_summary(summary: DataFrame, path: str) -> None:
+    """Store daily summaries by region and date, replacing those partitions only."""
+    (summary.repartition("region", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("region", "date").parquet(path))
+
+
+def restate_summary(history: DataFrame, loaded: DataFrame, path: str) -> DataFrame:
+    """Bring the stored summary at ``path`` up to date with newly loaded rows.
+
+    Only groups (region, country and date) that ``loaded`` touches are computed
+    anew, over the history merged with all loaded rows, and replaced; the others
+    stay as stored.  Returns the restated groups with their old and new
+    figures.  Groups without an old summary are not restated.
+    """
+    use_checkpoint_root(history.sparkSession)
+    old = history.sparkSession.read.parquet(path)
+    group = lambda rows: rows.withColumn("date", ntz_date(F.col("time")))
+    touched = group(loaded).select(F.col("target").alias("region"), "country", "date").distinct()
+    before = old.join(touched, list(SUMMARY_KEY), "left_semi").checkpoint()
+    # The groups to restate are known before any row of them is merged.
+    mine = lambda rows, *key: group(rows).join(before.select(*[F.col(a).alias(b) for a, b in zip(SUMMARY_KEY, key)]), list(key), "left_semi").drop("date")
+    merged = merge_observations(mine(history, *SUMMARY_KEY), mine(loaded, "target", "country", "date"))
+    after = daily_country_summary(merged)
+    restated = after.join(
+        before.select(*SUMMARY_KEY, F.col("observations").alias("old_observations"), F.col("avg_temperature").alias("old_avg_temperature")), list(SUMMARY_KEY)
+    ).checkpoint()
+    # Other countries of the same days share their files and are written back unchanged.
+    days = restated.select("region", "date").distinct()
+    others = old.join(days, ["region", "date"], "left_semi").join(restated.select(*SUMMARY_KEY), list(SUMMARY_KEY), "left_anti")
+    write_daily_summary(restated.select(old.columns).unionByName(others).checkpoint(), path)
+    return restated
+
+
+def restated_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restate the stored daily summaries that the feed's late observations touch."""
+    path = new_work_dir(spark, "daily_summary")
+    write_daily_summary(stored_daily_country_stats(spark, tables_dir), path)
+    use_checkpoint_root(spark)
+    restated = restate_summary(_history(spark, tables_dir), _etl_rows(spark, tables_dir).checkpoint(), path)
+    return restated.select(
+        *SUMMARY_KEY, "old_observations", "old_avg_temperature", "observations", "cities",
+        "avg_temperature", "min_temperature", "max_temperature", "avg_humidity",
+    )
+
+
 def latest_per_city(candidates: DataFrame) -> DataFrame:
     """Current weather: per (target, city_name, country) the candidate with the
     latest time; on equal time a message beats a history row, a later
@@ -168,9 +222,7 @@ def manual_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     with their reason.  Returns the inserted rows."""
     root = new_work_dir(spark, "manual_batch_load")
     r = with_acceptance(read_table(spark, tables_dir, "manual_readings"))
-    accepted = dense_ids(
-        r.filter(F.col("reason").isNull()), order=["reading_id"], start=F.lit(_max_history_id(spark, tables_dir)), ordered=True
-    )
+    accepted = ordered_ids(r.filter(F.col("reason").isNull()), ["reading_id"], start=F.lit(_max_history_id(spark, tables_dir)))
     def load(t: str) -> None:
         profile = PROFILES[t]
         path = f"{root}/tables/{t}"
@@ -188,6 +240,21 @@ def manual_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.join(accepted.select("id", "reading_id"), "id").select("target", "id", "reading_id", *STORED_COLUMNS)
 
 
+def manual_reading_verification(spark: SparkSession, tables_dir: str, within_hours: int = 3) -> DataFrame:
+    """Accepted hand-entered readings beside the automated observation of the
+    same city nearest in time, before they are loaded."""
+    names = name_map(common.region_rows(spark, tables_dir))
+    readings = with_acceptance(read_table(spark, tables_dir, "manual_readings")).filter("reason is null")
+    # Stations are sometimes entered with a country's code instead of its name.
+    readings = readings.select("reading_id", F.col("target").alias("region"), "city_name", country_name(F.col("country"), names).alias("country"), "time", "temperature")
+    observed = merge_observations(_history(spark, tables_dir), _etl_rows(spark, tables_dir)).filter(~F.isnan("temperature"))
+    near = nearest_in_time(readings, observed, ["region", "city_name", "country"], "time", ["temperature"], "observed_", within_hours * HOUR_MICROS)
+    return near.select(
+        "reading_id", F.col("region").alias("target"), "time", "temperature", "observed_time", "observed_temperature",
+        F.round(F.col("temperature") - F.col("observed_temperature"), 2).alias("difference"),
+    )
+
+
 def reload_and_validate(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Reset each target table (ids restart at 1), load its accepted readings,
     and verify that the table exists and holds the row with id 1.  In strict
@@ -203,7 +270,7 @@ def reload_and_validate(spark: SparkSession, tables_dir: str, strict: bool = Fal
         profile = PROFILES[t]
         path = f"{root}/tables/{t}"
         targets.create_table(spark, path, profile.schema)
-        accepted = dense_ids(r.filter((F.col("target") == t) & F.col("reason").isNull()), order=["reading_id"], ordered=True)
+        accepted = ordered_ids(r.filter((F.col("target") == t) & F.col("reason").isNull()), ["reading_id"])
         targets.write_batch(conform_types(accepted, profile, keep=("id",)), path, 0, replace=True)
         _record_stored_ids(spark, path, profile)
 

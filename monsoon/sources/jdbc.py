@@ -80,6 +80,11 @@ def table_exists(spark: SparkSession, options: dict[str, str]) -> bool:
         return False
 
 
+def rows_to_append(df: DataFrame, table: TableProfile) -> DataFrame:
+    """Rows in the table's column types, in few enough partitions that each may hold a connection."""
+    return conform_types(df, table).select(*STORED_COLUMNS).coalesce(WRITERS)
+
+
 def append(df: DataFrame, table: TableProfile, profile: DatabaseProfile, url: str, name: str, user: str, password: str) -> None:
     """Append rows in the table's column types, skipping an empty batch and
     refusing to create a table that is missing (it would lack the id column)."""
@@ -87,10 +92,9 @@ def append(df: DataFrame, table: TableProfile, profile: DatabaseProfile, url: st
     opts = append_options(profile, url, name, user, password)
     if not table_exists(spark, opts):
         raise RuntimeError(f"table {name} does not exist; create it with its id column first")
-    rows = conform_types(df, table).select(*STORED_COLUMNS)
-    if rows.isEmpty():
+    if df.isEmpty():
         return
-    rows.coalesce(WRITERS).write.format("jdbc").options(**opts).mode("append").save()
+    rows_to_append(df, table).write.format("jdbc").options(**opts).mode("append").save()
 
 
 def read_by_id(spark: SparkSession, profile: DatabaseProfile, url: str, name: str, user: str, password: str, row_id: int) -> DataFrame:

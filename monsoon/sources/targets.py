@@ -20,7 +20,7 @@ from __future__ import annotations
 import zlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,10 +40,19 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
 
 
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    try:
+        return not spark.read.parquet(f"{path}/data").isEmpty()
+    except AnalysisException:
+        return False
+
+
 def create_table(spark: SparkSession, path: str, schema: T.StructType | None = None, seed_last_id: int = 0) -> None:
-    """Declare an empty table (resetting any previous ledger) whose ids will
-    start after ``seed_last_id``.  The schema is the caller's profile; it is
-    accepted here so callers state what they create."""
+    """Declare an empty table whose ids will start after ``seed_last_id``.  Rows
+    and ledger of a table that exists are emptied, so no old id comes twice."""
+    if schema is not None and _has_rows(spark, path):
+        empty = spark.createDataFrame([], _with_batch(schema)).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        empty.partitionBy("batch_id").parquet(f"{path}/data")
     seed = spark.createDataFrame([(int(seed_last_id), SEED_BATCH)], LEDGER_SCHEMA)
     seed.coalesce(1).write.mode("overwrite").partitionBy("batch_id").parquet(f"{path}/_ids")
 
@@ -80,13 +89,11 @@ def last_id_before(spark: SparkSession, path: str, batch_id: int) -> int:
     return int(value or 0)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, writers: int | None = None, replace: bool = False) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int | Column, replace: bool = False) -> None:
     """Replace batch ``batch_id``'s rows with ``df`` (with ``replace``, the
-    whole table's rows).  ``writers`` caps the number of concurrent write
-    tasks, and so of connections or open files."""
+    whole table's rows).  A column as ``batch_id`` deals the rows out to
+    several batches, which are all replaced."""
     out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    if writers:
-        out = out.coalesce(writers)
     mode = "static" if replace else "dynamic"
     (out.write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy("batch_id").parquet(f"{path}/data"))

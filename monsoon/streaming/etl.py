@@ -8,9 +8,9 @@ parsing both topics.  Per micro-batch the query
 1. decodes and validates the records once and keeps the result cached,
 2. counts valid and rejected rows in one pass,
 3. appends valid rows to the target in the table's own types, with dense
-   surrogate ids continuing after the ids of earlier batches, through at
-   most ``writers`` concurrent tasks -- skipping the write when no row
-   qualifies,
+   surrogate ids continuing after the ids of earlier batches, with every
+   core (only a database writer limits its connections) -- skipping the
+   write when no row qualifies,
 4. writes rejected records with their reason and raw text to the
    quarantine next to the target.
 
@@ -48,7 +48,6 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 DEFAULT_TRIGGERS = {SOUTHEAST_ASIA: "10 seconds", EAST_ASIA: "30 seconds"}
-WRITERS = 2
 
 
 @dataclass(frozen=True)
@@ -65,7 +64,6 @@ class Route:
     profile: TableProfile
     checkpoint: str = ""
     trigger: str = "10 seconds"
-    writers: int = WRITERS
     order: tuple[str, ...] = ("partition", "offset")
     write: Callable[[DataFrame, int], None] | None = None
 
@@ -125,11 +123,11 @@ def load_batch(decoded: DataFrame, batch_id: int, route: Route, replace: bool =
             base = targets.last_id_before(spark, route.table, batch_id)
             good = conform_types(batch.filter(F.col("reason").isNull()), route.profile, keep=route.order)
             rows = dense_ids(good, order=list(route.order), start=F.lit(base), materialize=False).select("id", *STORED_COLUMNS)
-            writes.append(lambda: targets.write_batch(rows, route.table, batch_id, writers=route.writers, replace=replace))
+            writes.append(lambda: targets.write_batch(rows, route.table, batch_id, replace=replace))
             writes.append(lambda: targets.record_last_id(spark, route.table, batch_id, base + stored))
         if rejected or replace:
             bad = batch.filter(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
-            writes.append(lambda: targets.write_batch(bad, route.quarantine, batch_id, writers=route.writers, replace=replace))
+            writes.append(lambda: targets.write_batch(bad, route.quarantine, batch_id, replace=replace))
         in_parallel(writes)
         return {"stored": stored, "rejected": rejected}
     finally:

@@ -97,11 +97,11 @@ def test_country_names(spark):
 
 def test_time_text_parsing(spark):
     texts = ["2026-03-01 05:00:00", "2026-03-01T05:00:00", "2026-02-30 05:00:00", "01/03/2026 05:00", "2026-03-01",
-             "n/a", None, "2026-03-01 24:00:00", "2026-03-01 05:00:60", " 2026-03-01 05:00:00", "2024-02-29 23:59:59"]
+             "n/a", None, "2026-03-01 24:00:00", "2026-03-01 05:00:60", " 2026-03-01 05:00:00", "2024-02-29 23:59:59", "2026-03-01 05:00:00\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_time_text(F.col("t"))).collect()]
     assert got == [datetime(2026, 3, 1, 5), datetime(2026, 3, 1, 5), None, None, None, None, None, None, None, None,
-                   datetime(2024, 2, 29, 23, 59, 59)]
+                   datetime(2024, 2, 29, 23, 59, 59), None]
 
 
 def test_only_complete_documents_and_real_numbers_are_read(spark):
@@ -111,9 +111,14 @@ def test_only_complete_documents_and_real_numbers_are_read(spark):
 
     # Made-up documents: text after the end, and measures written as strings.
     texts = ['{"name":"a"} junk', '{"name":"a"}}', '{"name":"a"}{"name":"b"}', "", None,
-             '{"name":"NaN","main":{"temp":"NaN","humidity":7}}', '{"name":"a","main":{"temp":NaN}}']
+             '{"name":"NaN","main":{"temp":"300.0","humidity":7},"wind":{"speed":"INF"}}', '{"name":"a","main":{"temp":NaN}}',
+             '{"main":{"temp":"NaN"},"wind":{"speed":"Infinity"}}', '{"main":{"temp":"+Infinity"},"wind":{"speed":"-Infinity"}}']
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", parse_document(F.col("t")).alias("d"))
     got = [r["d"] for r in df.orderBy("i").collect()]
     assert got[:5] == [None] * 5
     assert got[5]["name"] == "NaN" and got[5]["main"]["temp"] is None and got[5]["main"]["humidity"] == 7
-    assert got[6]["main"]["temp"] != got[6]["main"]["temp"]
+    assert got[5]["wind"]["speed"] is None
+    for row in got[6:8]:
+        assert row["main"]["temp"] != row["main"]["temp"]
+    assert got[7]["wind"]["speed"] == float("inf")
+    assert got[8]["main"]["temp"] is None and got[8]["wind"]["speed"] == float("-inf")

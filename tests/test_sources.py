@@ -55,13 +55,12 @@ def test_publish_to_log_round_trip(spark):
         [("southeast_asia", '{"name":"Hà Nội"}'.encode()), ("east_asia", b"{}")], "topic string, value binary"
     )
     publish_to_log(msgs, path)
-    publish_to_log(msgs, path)
-    back = read_log(spark, path)
-    rows = back.collect()
+    publish_to_log(msgs, path, run="second")
+    publish_to_log(msgs, path, run="second")  # repeated after a failure
+    rows = read_log(spark, path).collect()
     assert len(rows) == 4
-    assert all(r["key"] is None for r in rows)
-    assert sorted(r["offset"] for r in rows) == [0, 1, 2, 3]
-    assert sorted(bytes(r["value"]).decode() for r in rows).count('{"name":"Hà Nội"}') == 2
+    assert all(r["key"] is None and r["timestamp"] is not None for r in rows)
+    assert sorted((r["topic"], bytes(r["value"]).decode()) for r in rows) == [("east_asia", "{}")] * 2 + [("southeast_asia", '{"name":"Hà Nội"}')] * 2
 
 
 def test_target_batches_replace_themselves(spark):

@@ -8,10 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from monsoon.operators.contract import STORED_COLUMNS
+from monsoon.operators.contract import PROFILES, STORED_COLUMNS
 from monsoon.operators.feed import decode_records
 from monsoon.plans import common, loads
-from monsoon.sources import targets
+from monsoon.sources import jdbc, targets
 from monsoon.sources.tables import read_table
 from monsoon.sources.topics import RECORD_SCHEMA, stream_log
 from monsoon.streaming import etl
@@ -73,14 +73,20 @@ def test_empty_batch_leaves_target_untouched(spark, small):
     assert not os.path.exists(os.path.join(routes[0].table, "data"))
 
 
-def test_write_uses_at_most_two_writers(spark, small):
+def test_tables_are_written_by_all_tasks(spark, small):
     root = _scratch()
     routes = etl.routes_under(root)
     etl.create_targets(spark, routes)
     decoded = common.decoded(spark, small, keep_raw=True).repartition(8)
     etl.load_batch(decoded.filter(F.col("topic") == routes[1].topic), 0, routes[1])
     folder = os.path.join(routes[1].table, "data", "batch_id=0")
-    assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) <= 2
+    assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) > 2
+
+
+def test_databases_get_at_most_two_connections(spark, small):
+    rows = jdbc.rows_to_append(common.observations(spark, small).repartition(8), PROFILES["east_asia"])
+    assert rows.rdd.getNumPartitions() <= 2
+    assert rows.columns == list(STORED_COLUMNS)
 
 
 def test_missing_target_fails_the_job(spark, small):
