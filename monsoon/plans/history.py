@@ -54,12 +54,18 @@ def compact_history(history: DataFrame) -> DataFrame:
     return first_by(history, HISTORY_KEY, ("id",), [c for c in HISTORY_COLUMNS if c not in HISTORY_KEY]).select(*HISTORY_COLUMNS)
 
 
-def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the history with its compacted rows (written to a new table
-    folder) and return them."""
-    out = new_work_dir(spark, "history_compaction") + "/weather_history"
-    compact_history(_history(spark, tables_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def stored_history(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """The history table at ``table``; a new one begins with the rows of ``weather_history``."""
+    if targets.snapshot_version(spark, table) is None:
+        return _history(spark, tables_dir)
+    return targets.read_snapshot(spark, table).select(*HISTORY_COLUMNS)
+
+
+def history_compaction(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Replace the history table (by default one in a fresh folder) with its
+    compacted rows and return them."""
+    table = table or new_work_dir(spark, "history") + "/weather_history"
+    return targets.write_snapshot(compact_history(stored_history(spark, tables_dir, table)), table)
 
 
 def daily_country_summary(rows: DataFrame) -> DataFrame:
@@ -92,8 +98,9 @@ def merge_observations(history: DataFrame, loaded: DataFrame) -> DataFrame:
 
     A key delivered by messages takes the latest published message's measures,
     else the first stored row's.  ``id`` is the key's smallest stored id, NULL
-    for a new key."""
-    hist = first_by(history, HISTORY_KEY, ("id",), ("id", *MEASURES))
+    for a new key; ``loaded_at`` and ``batch_id`` are NULL where a message gave
+    the measures."""
+    hist = first_by(history, HISTORY_KEY, ("id",), ("id", *MEASURES, "loaded_at", "batch_id"))
     msgs = first_by(
         loaded.withColumnRenamed("target", "region"), HISTORY_KEY, common.PUBLISH_ORDER, MEASURES, last=True,
     ).select(*HISTORY_KEY, *[F.col(c).alias("m_" + c) for c in MEASURES], F.lit(True).alias("_m"))
@@ -101,22 +108,30 @@ def merge_observations(history: DataFrame, loaded: DataFrame) -> DataFrame:
     return hist.join(msgs, list(HISTORY_KEY), "full").select(
         *HISTORY_KEY, "id",
         *[F.when(from_msg, F.col("m_" + c)).otherwise(F.col(c)).alias(c) for c in MEASURES],
+        *[F.when(~from_msg, F.col(c)).alias(c) for c in ("loaded_at", "batch_id")],
     )
 
 
-def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the flagship's rows into the history by natural key: existing
-    keys keep their smallest id; new keys get fresh ids after the largest
-    stored id, in (time, region, city, country) order."""
-    resolved = merge_observations(_history(spark, tables_dir), _etl_rows(spark, tables_dir))
+def history_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the flagship's rows into the history table by natural key:
+    existing keys keep their smallest id; new keys get fresh ids after the
+    largest stored id, in (time, region, city, country) order.
+
+    ``table`` is the table to update, by default one in a fresh folder.
+    Merging the same rows again changes nothing but the load time."""
+    table = table or new_work_dir(spark, "history") + "/weather_history"
+    history = stored_history(spark, tables_dir, table)
+    top, batch = history.agg(F.coalesce(F.max("id"), F.lit(0)), F.coalesce(F.max("batch_id"), F.lit(-1)) + 1).first()
     # Kept keys and new keys both come from the merge; write it once instead
     # of parsing and merging the whole feed for each branch.
     use_checkpoint_root(spark)
-    resolved = resolved.checkpoint()
+    resolved = merge_observations(history, _etl_rows(spark, tables_dir)).checkpoint()
     old = resolved.filter(F.col("id").isNotNull())
-    new = resolved.filter(F.col("id").isNull()).drop("id")
-    numbered = ordered_ids(new, ["time", "region", "city_name", "country"], start=F.lit(_max_history_id(spark, tables_dir)))
-    return old.unionByName(numbered.select(*old.columns)).select("id", *HISTORY_KEY, *MEASURES)
+    numbered = ordered_ids(resolved.filter(F.col("id").isNull()).drop("id"), ["time", "region", "city_name", "country"], start=F.lit(top))
+    merged = old.unionByName(numbered).withColumns({
+        "loaded_at": F.coalesce("loaded_at", F.current_timestamp()), "batch_id": F.coalesce("batch_id", F.lit(batch)),
+    })
+    return targets.write_snapshot(merged.select(*HISTORY_COLUMNS), table).select("id", *HISTORY_KEY, *MEASURES)
 
 
 def write_daily_summary(summary: DataFrame, path: str) -> None:
@@ -164,17 +179,6 @@ def restated_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def latest_per_city(candidates: DataFrame) -> DataFrame:
-    """Current weather: per (target, city_name, country) the candidate with the
-    latest time; on equal time a message beats a history row, a later
-    published message beats an earlier one, a larger history id a smaller one."""
-    return first_by(
-        candidates, ("target", "city_name", "country"),
-        ("time", "_is_msg", "publish_time", "partition", "offset", "id"),
-        ("time", *MEASURES, "source"), last=True,
-    )
-
-
 def history_candidates(history: DataFrame) -> DataFrame:
     """Stored history rows as current-weather candidates."""
     return history.select(
@@ -194,15 +198,6 @@ def message_candidates(rows: DataFrame) -> DataFrame:
     )
 
 
-def current_weather_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the flagship's rows into the current-weather table built from the
-    history, and return the merged table (one row per city)."""
-    candidates = history_candidates(_history(spark, tables_dir)).unionByName(message_candidates(_etl_rows(spark, tables_dir)))
-    out = new_work_dir(spark, "current_weather") + "/current"
-    latest_per_city(candidates).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select("target", "city_name", "country", "time", *MEASURES, "source")
-
-
 def manual_reading_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hand-entered readings the target tables would refuse, with the first reason."""
     r = with_acceptance(read_table(spark, tables_dir, "manual_readings"))

@@ -150,8 +150,42 @@ def write_bucket_versions(df: DataFrame, path: str, version: int, buckets: list[
     """Write ``df`` (with a ``bucket`` column) as version ``version`` of the
     listed buckets, replacing only those partitions, then record them."""
     spark = df.sparkSession
-    (df.withColumn("version", F.lit(version).cast("bigint")).write.mode("overwrite")
+    # Few files a bucket, however many tasks made its rows.
+    (df.withColumn("version", F.lit(version).cast("bigint")).hint("rebalance", "bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "version").parquet(f"{path}/data"))
     marks = spark.createDataFrame([(int(b), int(version)) for b in buckets], BUCKET_VERSION_SCHEMA)
     (marks.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("version").parquet(f"{path}/_versions"))
+
+
+# Snapshot tables: a job that rewrites a whole table puts it into a new folder
+# beside the old one and then names it in the ledger.  Readers see the old rows
+# until the new ones are complete, and a failed rewrite changes nothing.
+
+SNAPSHOT_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+
+
+def snapshot_version(spark: SparkSession, path: str) -> int | None:
+    """Number of the newest complete snapshot, None when there is none."""
+    try:
+        return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{path}/_snapshots").agg(F.max("version")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the newest snapshot of the table at ``path``."""
+    version = snapshot_version(spark, path)
+    if version is None:
+        raise TableMissing(f"{path} holds no table")
+    return spark.read.parquet(f"{path}/snapshot-{version}")
+
+
+def write_snapshot(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by ``df``, which may be read from it; returns the stored rows."""
+    spark = df.sparkSession
+    last = snapshot_version(spark, path)
+    version = 0 if last is None else last + 1
+    df.write.mode("overwrite").parquet(f"{path}/snapshot-{version}")
+    spark.createDataFrame([(version,)], SNAPSHOT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_snapshots")
+    return spark.read.parquet(f"{path}/snapshot-{version}")

@@ -130,6 +130,13 @@ def start_current_weather(records: DataFrame, regions, path: str, checkpoint: st
     return _trigger(writer, available_now, every).start()
 
 
+def upsert_current(decoded: DataFrame, path: str) -> None:
+    """Merge decoded records into the current table in one batch run."""
+    spark = decoded.sparkSession
+    last = targets.bucket_versions_before(spark, path, 1 << 62).agg(F.max("version")).first()[0]
+    merge_current_batch(decoded, last + 1, path)
+
+
 def read_current(spark, path: str) -> DataFrame:
     """The current-weather table: the newest version of every bucket."""
     versions = targets.bucket_versions_before(spark, path, 1 << 62)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monsoon.operators.contract import PROFILES
-from monsoon.plans import common, history, polling
+from monsoon.plans import common, history, polling, streams
 from monsoon.plans.extract import extract_messages, run_batch_extract
 from monsoon.session import new_work_dir
 from monsoon.sources import targets
@@ -96,3 +96,15 @@ def test_a_missing_target_is_created_beside_the_other(spark, small, tmp_path):
     # A table that is created anew keeps no old rows, so its ids are unique again.
     etl.create_targets(spark, [routes["east_asia"]])
     assert etl.read_targets(spark, [routes["east_asia"]]).count() == 0
+
+
+def test_a_second_run_on_the_same_tables_changes_nothing(spark, small):
+    history_table, current = new_work_dir(spark, "history"), new_work_dir(spark, "current")
+    first = _rows(history.history_upsert(spark, small, history_table))
+    assert_same_rows(_rows(history.history_upsert(spark, small, history_table)), first)
+    # The merged table holds every key once, so there is nothing to compact.
+    compacted = history.history_compaction(spark, small, history_table)
+    assert_same_rows(_rows(compacted.select("id", *history.HISTORY_KEY, *history.MEASURES)), first)
+    assert targets.snapshot_version(spark, history_table) == 2
+    first = _rows(streams.current_weather_upsert(spark, small, current))
+    assert_same_rows(_rows(streams.current_weather_upsert(spark, small, current)), first)

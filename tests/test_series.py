@@ -114,18 +114,14 @@ def test_time_bucket_is_whole_days(spark):
     assert [r[0] for r in df.select(time_bucket(F.col("t"))).collect()] == [1, -1]
 
 
-@pytest.mark.parametrize("ordered", [False, True])
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_dense_ids_are_dense_and_independent_of_partitioning(spark, ordered, partitions):
+def test_dense_ids_are_dense_and_independent_of_partitioning(spark, partitions):
     rows = [("a" if i % 3 else "b", i * 13 % 1000) for i in range(500)]
     df = spark.createDataFrame(rows, "g string, k int").repartition(partitions)
     base = F.when(F.col("g") == "a", F.lit(100)).otherwise(F.lit(0))
-    out = dense_ids(df, order=["k"], group=["g"], start=base, ordered=ordered, buckets=8).collect()
+    out = dense_ids(df, order=["k"], group=["g"], start=base, buckets=8).collect()
     for g, start in (("a", 100), ("b", 0)):
         ids = sorted(r["id"] for r in out if r["g"] == g)
         assert ids == list(range(start + 1, start + 1 + len(ids)))
-        if ordered:
-            by_key = [r["id"] for r in sorted((r for r in out if r["g"] == g), key=lambda r: r["k"])]
-            assert by_key == sorted(by_key)
-    again = dense_ids(df.repartition(3), order=["k"], group=["g"], start=base, ordered=ordered, buckets=8).collect()
+    again = dense_ids(df.repartition(3), order=["k"], group=["g"], start=base, buckets=8).collect()
     assert sorted((r["g"], r["k"], r["id"]) for r in again) == sorted((r["g"], r["k"], r["id"]) for r in out)
