@@ -139,7 +139,12 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without any benchmark window."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    found = find_benchmark_passages(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark", "item_id", "text"))
-    return keyed.join(found.filter("n_hit > 0").select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
+    """Documents without any benchmark window.
+
+    Null and empty texts hold none and stay, as do repeated rows; of texts that
+    share a doc_id each is judged by itself.
+    """
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    found = find_benchmark_passages(docs.select(row.alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark", "item_id", "text"))
+    hit = found.filter("n_hit > 0").select(F.col("doc_id").alias("hit")).distinct()
+    return docs.join(hit, row == hit["hit"], "left_anti")

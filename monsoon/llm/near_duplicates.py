@@ -223,9 +223,14 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str, percent: int = 80) -> DataFrame:
     """One document of each near-duplicate group: that with the smallest doc_id.
 
-    Rows without a doc_id or whose text is empty stay; of repeated rows one stays.
+    Groups begin at 80 percent here, lower than :func:`near_duplicate_documents`
+    reports them: a corpus is better off without doubtful copies.  Rows without
+    a doc_id or whose text is empty stay; of repeated rows one stays.  Of texts
+    that share a doc_id each is judged by itself.
     """
-    groups = near_duplicates(docs, percent)
-    copies = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    return kept.dropDuplicates(["doc_id", "text"])
+    row = lambda table: F.xxhash64(table["doc_id"], table["text"])
+    # A text is named by its doc_id and itself; the doc_id still decides which one is smallest.
+    name = F.when(docs["doc_id"].isNotNull(), F.struct(docs["doc_id"], row(docs).alias("row")))
+    groups = near_duplicates(docs.select(name.alias("doc_id"), "text"), percent)
+    copies = groups.filter("doc_id != component_id").select(F.col("doc_id.row").alias("copy")).distinct()
+    return docs.join(copies, row(docs) == copies["copy"], "left_anti").dropDuplicates(["doc_id", "text"])

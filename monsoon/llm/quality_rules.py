@@ -100,8 +100,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose quality is accepted; rows without a doc_id are judged alike."""
     labels = read_table(spark, tables_dir, "labels", "doc_id", "quality").filter(_fold() != 2)
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    ids = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
-    known = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("_key")).join(labels, "doc_id").select(F.col("_key").alias("doc_id"), "quality")
-    bad = score_quality(ids, known).filter("predicted = 0").select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(bad, "_key", "left_anti").select(docs.columns)
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    ids = docs.select(row.alias("doc_id"), "text")
+    known = docs.select("doc_id", row.alias("row")).join(labels, "doc_id").select(F.col("row").alias("doc_id"), "quality")
+    bad = score_quality(ids, known).filter("predicted = 0").select(F.col("doc_id").alias("bad")).distinct()
+    return docs.join(bad, row == bad["bad"], "left_anti")

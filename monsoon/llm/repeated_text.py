@@ -198,18 +198,20 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """
     use_checkpoint_root(docs.sparkSession)
     own = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")]
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("_row_id"), *own)
-    found = repeated_passages(rows.select(F.col("_row_id").alias("row_id"), "text"))
-    passages = found.groupBy(F.col("row_id").alias("_row_id")).agg(F.collect_set(F.struct("start", "n_words")).alias("_passages"))
-    joined = rows.join(passages, "_row_id", "left").select(*own, "_passages")
-    schema = T.StructType([joined.schema[c] for c in own]).add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
+    # The caller's columns travel in one struct, so their names can't clash with others on the way.
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row_id"), "text", F.struct(*[c for c in own if c != "text"]).alias("others"))
+    found = repeated_passages(rows.select("row_id", "text"))
+    passages = found.groupBy("row_id").agg(F.collect_set(F.struct("start", "n_words")).alias("passages"))
+    joined = rows.join(passages, "row_id", "left").select("text", "others", "passages")
+    schema = T.StructType([joined.schema["text"], joined.schema["others"]]).add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            counts, removed, kept = _kept_texts(part.column("text"), part.column("_passages"))
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in own), pa.array(counts), pa.array(removed), kept], schema.names)
+            counts, removed, kept = _kept_texts(part.column("text"), part.column("passages"))
+            yield pa.RecordBatch.from_arrays([part.column("text"), part.column("others"), pa.array(counts), pa.array(removed), kept], schema.names)
 
-    return joined.mapInArrow(strip, schema)
+    back = [F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in own]
+    return joined.mapInArrow(strip, schema).select(*back, "n_words", "n_removed", "kept_text")
 
 
 def strip_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,6 +222,9 @@ def strip_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without their repeated passages; a text without repeats keeps its white space."""
-    stripped = remove_repeated_text(docs)
+    # Counts that the caller has under the same names stay the caller's.
+    rows = docs.select("doc_id", "text", F.struct("doc_id", *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+    stripped = remove_repeated_text(rows)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return stripped.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return stripped.select(*[new.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
