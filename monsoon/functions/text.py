@@ -33,6 +33,18 @@ def _normalised(names: pd.Series) -> pd.Series:
     return names.map(norm)
 
 
+@pandas_udf(T.StringType())
+def _tidy(names: pd.Series) -> pd.Series:
+    import unicodedata
+
+    return names.map(lambda s: " ".join(unicodedata.normalize("NFC", s).split()) if isinstance(s, str) else None)
+
+
+def tidy_name(name: Column) -> Column:
+    """NFC, trimmed, inner runs of white space made one space; case stays."""
+    return _tidy(name)
+
+
 def nfc(name: Column) -> Column:
     """The text in Unicode normalisation form C."""
     return _nfc(name)

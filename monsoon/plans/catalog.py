@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monsoon.functions.documents import MAX_TEXT_CHARS
-from monsoon.functions.text import is_padded, nfc, normalised_code, normalised_name
+from monsoon.functions.text import is_padded, nfc, normalised_code, normalised_name, tidy_name
 from monsoon.operators.components import connected_components
 from monsoon.plans import common
-from monsoon.session import use_checkpoint_root
+from monsoon.session import new_work_dir, use_checkpoint_root
+from monsoon.sources.catalog import write_catalog_json
 from monsoon.sources.tables import read_table
 
 CATALOG_ISSUES = (
@@ -196,3 +197,26 @@ def catalog_place_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comps.join(sizes, "component").select(
         F.col("id").alias("city_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+def catalog_rebuild(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """A clean catalogue with one entry per place, also written to ``path`` (by
+    default in a fresh folder) in the JSON form that the extract job reads.
+
+    Entries of one place cluster become one: the one with the smallest id,
+    under a tidy name and country code.  Entries of other countries or without
+    a name are left out."""
+    codes = [code for code, _, _ in common.region_rows(spark, tables_dir)]
+    entries = read_table(spark, tables_dir, "city_catalog", "city_id", "name", "country", "coord").select(
+        "city_id", tidy_name(F.col("name")).alias("name"), normalised_code(F.col("country")).alias("country"), "coord.lat", "coord.lon"
+    ).filter((F.col("name") != "") & F.col("country").isin(*codes))
+    clusters = catalog_place_clusters(spark, tables_dir).select("city_id", "cluster_id")
+    placed = entries.join(clusters, "city_id", "left")
+    fields = ("city_id", "name", "country", "lat", "lon")
+    places = placed.groupBy(F.coalesce("cluster_id", "city_id").alias("place")).agg(
+        F.min_by(F.struct(*fields), "city_id").alias("entry"), F.array_sort(F.collect_list("city_id")).alias("merged_ids")
+    )
+    use_checkpoint_root(spark)
+    rebuilt = places.select("entry.*", "merged_ids").checkpoint()
+    write_catalog_json(rebuilt.withColumn("coord", F.struct("lon", "lat")), path or new_work_dir(spark, "catalog") + "/cities.json")
+    return rebuilt

@@ -94,6 +94,29 @@ def republish_lost_responses(spark: SparkSession, tables_dir: str, root: str | N
     return republish(extract_messages(spark, tables_dir), receipts, lambda rows, run: publish_to_log(rows, f"{root}/log", run), f"{root}/receipts")
 
 
+def city_publish_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each city's successful responses took to reach their topic.
+
+    A request arrives with its first stored copy; the delay counts from the
+    end of its fetch.  The median is exact: delays are ranked over all tasks,
+    so a city with many requests needs no task of its own.
+    """
+    log = read_table(spark, tables_dir, "fetch_responses", "request_id", "city_id", "requested_at", "elapsed_ms", "status_code", "body")
+    ok = ex.classify_responses(log).filter("outcome = 'ok'").select("request_id", "city_id", "requested_at", "elapsed_ms")
+    arrivals = read_table(spark, tables_dir, "publish_receipts", "request_id", "published_at").groupBy("request_id").agg(F.min("published_at").alias("arrival"))
+    delay = (F.unix_micros("arrival") - F.unix_micros("requested_at")) / 1000 - F.col("elapsed_ms")
+    use_checkpoint_root(spark)
+    requests = ok.join(arrivals, "request_id", "left").select("city_id", "request_id", "arrival", delay.alias("delay")).checkpoint()
+    ranked = ordered_ids(requests.filter("delay is not null"), ["city_id", "delay", "request_id"], out="n")
+    places = ranked.groupBy("city_id").agg(F.min("n").alias("first"), F.count(F.lit(1)).alias("c"))
+    middle = F.col("n").between(F.expr("first + (c - 1) div 2"), F.expr("first + c div 2"))
+    medians = ranked.join(places, "city_id").filter(middle).groupBy("city_id").agg(F.avg("delay").alias("median_delay_ms"))
+    totals = requests.groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("answered"), F.count("arrival").alias("published"), F.avg("delay").alias("avg_delay_ms"), F.max("delay").alias("max_delay_ms")
+    )
+    return totals.join(medians, "city_id", "left").select("city_id", "answered", "published", "avg_delay_ms", "median_delay_ms", "max_delay_ms")
+
+
 LEDGER = "round date, target string, requests bigint, published bigint, loaded bigint, rejected bigint, last_id bigint"
 
 
