@@ -61,6 +61,11 @@ class WordEncoder:
         """All ids, with ``END_ID`` after each text, and where each text ends."""
         words = split_words(texts)
         codes, distinct = pd.factorize(hash_words(words))
+        # In order, they are found in the stored keys several times faster.
+        order = np.argsort(distinct)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        codes, distinct = rank[codes], distinct[order]
         if len(self.keys) > REMEMBERED_WORDS:
             self._forget()
         at = np.searchsorted(self.keys, distinct)
@@ -94,47 +99,82 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
+def _counted(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs met ``LEAST_COUNT`` times or more, in order, and how often."""
+    ordered = np.sort(pairs)
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.empty(0, np.int64)
+    counts = np.diff(starts, append=len(ordered))
+    frequent = counts >= LEAST_COUNT
+    return ordered[starts[frequent]], counts[frequent]
+
+
 def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> dict[str, np.ndarray]:
-    """Replace frequent pairs by new symbols, most frequent first, in up to ``ROUNDS`` rounds."""
+    """Replace frequent pairs by new symbols, most frequent first, in up to ``ROUNDS`` rounds.
+
+    Pairs are counted once; each round then corrects the counts of the pairs
+    beside its replacements only.
+    """
     narrow = vocabulary + RULES <= 1 << 16
     symbols = ids.astype(np.uint32)
     closed = np.zeros(len(symbols), bool)
     closed[ends - 1] = True
+
+    def in_pairs() -> np.ndarray:
+        if narrow:
+            return (symbols[:-1] << np.uint32(16)) | symbols[1:]
+        return (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+
+    pair = in_pairs()
+    known, counts = _counted(pair[~closed[:-1]])
     pairs: list[np.ndarray] = []
     n_rules = 0
     for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
-        pair = (symbols[:-1] << np.uint32(16)) | symbols[1:] if narrow else (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        ordered = np.sort(pair[~closed[:-1]])
-        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.empty(0, np.int64)
-        counts = np.diff(starts, append=len(ordered))
-        room = min(RULES // ROUNDS, RULES - n_rules)
         frequent = np.flatnonzero(counts >= LEAST_COUNT)
-        frequent = frequent[np.argsort(-counts[frequent], kind="stable")[:room]]
+        frequent = np.sort(frequent[np.argsort(-counts[frequent], kind="stable")[: min(RULES // ROUNDS, RULES - n_rules)]])
         if not len(frequent):
             break
-        frequent.sort()
-        chosen, weight = ordered[starts[frequent]], counts[frequent]
+        chosen, weight = known[frequent], counts[frequent]
         # A small table of pair hashes rules out most places before the search.
         slot = lambda x: (x * x.dtype.type(0x9E3779B1)) >> x.dtype.type(x.dtype.itemsize * 8 - 16)
         listed = np.zeros(1 << 16, bool)
         listed[slot(chosen)] = True
-        places = np.flatnonzero(listed[slot(pair)] & ~closed[:-1])
+        places = np.flatnonzero(listed[slot(pair)])
+        places = places[~closed[places]]
         rule = np.minimum(np.searchsorted(chosen, pair[places]), len(chosen) - 1)
-        places, rule = places[chosen[rule] == pair[places]], rule[chosen[rule] == pair[places]]
+        same = chosen[rule] == pair[places]
+        places, rule = places[same], rule[same]
         # Of overlapping places the more frequent pair wins, then the earlier one.
-        strength = np.zeros(len(symbols) + 1, np.int64)
-        strength[places + 1] = weight[rule] * len(chosen) + rule + 1
-        wins = (strength[places + 1] > strength[places]) & (strength[places + 1] >= strength[np.minimum(places + 2, len(symbols))])
+        strength = np.zeros(len(symbols) + 1, np.int32)
+        order = np.argsort(np.argsort(weight, kind="stable"), kind="stable").astype(np.int32) + 1
+        own = order[rule]
+        strength[places + 1] = own
+        wins = (own > strength[places]) & (own >= strength[np.minimum(places + 2, len(symbols))])
         places, rule = places[wins], rule[wins]
+        # The replaced pair goes, and so do the pairs it had with its neighbours.
+        beside = np.zeros(len(pair) + 2, bool)
+        for step in range(3):
+            beside[places + step] = True
+        gone = np.sort(pair[beside[1:-1] & ~closed[:-1]])
+        counts = counts - (np.searchsorted(gone, known, side="right") - np.searchsorted(gone, known))
         symbols[places] = vocabulary + n_rules + rule
         closed[places] = closed[places + 1]
         stays = np.ones(len(symbols), bool)
         stays[places + 1] = False
+        new = places - np.arange(len(places))
         symbols, closed = symbols[stays], closed[stays]
         pairs.append(chosen)
         n_rules += len(chosen)
+        if len(symbols) < 2:
+            break
+        pair = in_pairs()
+        # Only pairs with a new symbol can have become more frequent.
+        beside = np.zeros(len(pair) + 2, bool)
+        beside[new] = beside[new + 1] = True
+        more, more_counts = _counted(pair[beside[1:-1] & ~closed[:-1]])
+        left = counts >= LEAST_COUNT
+        known, counts = np.concatenate([known[left], more]), np.concatenate([counts[left], more_counts])
+        order = np.argsort(known, kind="stable")
+        known, counts = known[order], counts[order]
     pair = np.concatenate(pairs) if pairs else np.empty(0, np.uint64)
     bits = 16 if narrow else 32
     left, right = (pair >> pair.dtype.type(bits)).astype(np.uint32), (pair & pair.dtype.type((1 << bits) - 1)).astype(np.uint32)
@@ -156,15 +196,30 @@ def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int) -> dict[str, np
 def expand(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, vocabulary: int) -> np.ndarray:
     """The ids behind any run of a shard's symbols."""
     symbols = symbols.astype(np.uint32)
-    while len(symbols) and symbols.max() >= vocabulary:
-        pair = symbols >= vocabulary
+    # First the ids behind every new symbol, one after another.
+    flat, owner = np.arange(vocabulary, vocabulary + len(left), dtype=np.uint32), np.arange(len(left))
+    while len(flat) and flat.max() >= vocabulary:
+        pair = flat >= vocabulary
         ends = np.cumsum(pair + 1)
-        out = np.empty(ends[-1], np.uint32)
-        out[ends[~pair] - 1] = symbols[~pair]
-        rule = symbols[pair] - np.uint32(vocabulary)
-        out[ends[pair] - 2], out[ends[pair] - 1] = left[rule], right[rule]
-        symbols = out
-    return symbols
+        longer = np.empty(ends[-1], np.uint32)
+        longer[ends[~pair] - 1] = flat[~pair]
+        rule = flat[pair] - np.uint32(vocabulary)
+        longer[ends[pair] - 2], longer[ends[pair] - 1] = left[rule], right[rule]
+        flat, owner = longer, np.repeat(owner, pair + 1)
+    sizes = np.bincount(owner, minlength=len(left))
+    begins = np.cumsum(sizes) - sizes
+    new = symbols >= vocabulary
+    rule = symbols[new] - np.uint32(vocabulary)
+    lengths = np.ones(len(symbols), np.int64)
+    lengths[new] = sizes[rule]
+    plain = np.cumsum(lengths)[~new] - 1
+    out = np.empty(lengths.sum(), np.uint32)
+    out[plain] = symbols[~new]
+    rest = np.ones(len(out), bool)
+    rest[plain] = False
+    ends = np.cumsum(lengths[new])
+    out[rest] = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins[rule] - (ends - lengths[new]), lengths[new])]
+    return out
 
 
 _ARRAYS = {"doc_symbols": np.int64, "doc_tokens": np.int64, "left": np.uint32, "right": np.uint32, "expansion": np.uint32}
