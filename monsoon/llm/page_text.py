@@ -35,7 +35,7 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is no main text, whatever their class.
-SET_ASIDE = frozenset("aside audio button canvas dialog footer form head iframe menu nav object select video".split())
+SET_ASIDE = frozenset("aside audio button canvas dialog footer head iframe menu nav object select video".split())
 # Words in class, id or role that mark an element as no main text.
 MARKS = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus "
@@ -45,8 +45,8 @@ MARKS = frozenset(
 # These mark a site's header; inside an article they belong to it.
 HEADS = frozenset("header masthead".split())
 ARTICLES = frozenset("article main".split())
-# Words in their class or id describe the layout.
-WHOLE_PAGE = frozenset("html body".split())
+# Words in the class or id of the whole page describe its layout, those of a paragraph its subject.
+UNMARKED = frozenset("html body p".split())
 # An element that starts while one of these is open ends that one first.
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
@@ -60,9 +60,12 @@ _MARKUP = re.compile(
     re.I | re.S,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+# The attribute itself, not the word in a class or style.
+_HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?(?:(?<![^\s"'])hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|(?<![^\s"'])style\s*=\s*(?:"[^"]*|'[^']*)\bdisplay\s*:\s*none)""", re.I)
 _IN_ARTICLE = re.compile(r"/(?:article|main)(?=[/.]|$)")
 _CAPTION = re.compile(r"/h[1-6](?=[/.]|$)|\.(?:author|byline|date|headline|meta|published|subtitle|time|title|updated)(?=[/.]|$)")
+# A longer element path is kept as a hash: unclosed elements can nest without end.
+LONGEST_PATH = 2_000
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
@@ -117,11 +120,13 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
         attributes = found["attributes"]
         names = sorted({part.lower() for groups in _NAMES.findall(attributes) for part in _PART.findall("".join(groups))}) if attributes.strip() else []
         aside = aside or tag in SET_ASIDE or bool(attributes and _HIDDEN.search(attributes)) or not article and tag in HEADS
-        if tag not in WHOLE_PAGE and (not MARKS.isdisjoint(names) or not article and not HEADS.isdisjoint(names)):
+        if tag == "form" or tag not in UNMARKED and (not MARKS.isdisjoint(names) or not article and not HEADS.isdisjoint(names)):
             marks |= {found.start()}
         if tag in ARTICLES and not number and not aside:
             number = len(articles)
             articles.append(marks)
+        if len(path) > LONGEST_PATH:
+            path = f"/{blake2b(path.encode('utf-8', 'surrogatepass'), digest_size=16).hexdigest()}{'/article' if _IN_ARTICLE.search(path) else ''}"
         stack.append((tag, f"{path}/{'.'.join([tag, *(n for n in names if not n.isdigit())])}", aside, article or tag in ARTICLES or "main" in names, marks, number))
     if not stack[-1][2]:
         pending.append(page[at:])
