@@ -136,7 +136,7 @@ def history_upsert(spark: SparkSession, tables_dir: str, table: str | None = Non
 
 def write_daily_summary(summary: DataFrame, path: str) -> None:
     """Store daily summaries by region and date, replacing those partitions only."""
-    (summary.repartition("region", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (summary.hint("rebalance", "region", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("region", "date").parquet(path))
 
 
@@ -324,8 +324,8 @@ def export_by_date(history: DataFrame, path: str) -> None:
     (region, date) folders present in ``history`` are replaced, so a rerun
     for some days leaves the other days untouched."""
     h = history.withColumn("date", ntz_date(F.col("time")))
-    # Cluster rows by folder first so each (region, date) folder gets few files.
-    (h.repartition("region", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows of a folder go together, so it gets few files; a large folder is written by several tasks.
+    (h.hint("rebalance", "region", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("region", "date").parquet(path))
 
 

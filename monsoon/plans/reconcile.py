@@ -29,18 +29,18 @@ def station_drift(spark: SparkSession, tables_dir: str, far_km: float = 25.0) ->
     ``far_km`` away -- a sign the API matched another place of the same name."""
     obs = common.observations(spark, tables_dir, extra=True).filter(
         F.col("city_id").isNotNull() & F.col("doc_lat").isNotNull() & F.col("doc_lon").isNotNull()
-    ).select("city_id", "doc_lat", "doc_lon")
+    ).groupBy("city_id", "doc_lat", "doc_lon").agg(F.count(F.lit(1)).alias("n"))  # a busy city's stations, not its records, meet the catalogue
     catalog = read_table(spark, tables_dir, "city_catalog", "city_id", "coord").filter(
         F.col("coord.lat").isNotNull() & F.col("coord.lon").isNotNull()
     ).select("city_id", F.col("coord.lat").alias("lat"), F.col("coord.lon").alias("lon"))
     d = obs.join(catalog, "city_id").select(
-        "city_id", haversine_km(F.col("lat"), F.col("lon"), F.col("doc_lat"), F.col("doc_lon")).alias("km")
+        "city_id", "n", haversine_km(F.col("lat"), F.col("lon"), F.col("doc_lat"), F.col("doc_lon")).alias("km")
     )
     return d.groupBy("city_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.avg("km").alias("mean_km"),
+        F.sum("n").alias("records"),
+        (F.sum(F.col("km") * F.col("n")) / F.sum("n")).alias("mean_km"),
         F.max("km").alias("max_km"),
-        F.count_if(F.col("km") > F.lit(far_km)).alias("far_records"),
+        F.sum(F.when(F.col("km") > far_km, F.col("n")).otherwise(0)).alias("far_records"),
     )
 
 

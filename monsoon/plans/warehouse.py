@@ -14,6 +14,7 @@ from monsoon.plans.history import MEASURES, stored_measures
 from monsoon.plans.stations import ATTRIBUTES, city_versions
 from monsoon.session import new_work_dir, use_checkpoint_root
 from monsoon.sources.tables import read_table
+from monsoon.sources.targets import write_snapshot
 
 STORED_CITY = ("region", "city_name", "country")
 
@@ -37,8 +38,9 @@ def history_city_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
-    """Write ``facts``, ``cities`` (dated versions) and ``unlinked`` (history rows
-    without a catalogue city) below ``root``, replacing earlier ones; returns the facts.
+    """Write the tables ``facts``, ``cities`` (dated versions) and ``unlinked``
+    (history rows without a catalogue city) below ``root`` as new snapshots;
+    returns the facts.
 
     A fact is one observation of a city and time.  The last published message
     wins over others, and any message over a history row.  It names the city
@@ -46,12 +48,12 @@ def build_warehouse(spark: SparkSession, tables_dir: str, root: str) -> DataFram
     one.
     """
     use_checkpoint_root(spark)
-    put = lambda rows, name: rows.write.mode("overwrite").parquet(f"{root}/{name}")
+    put = lambda rows, name: write_snapshot(rows, f"{root}/{name}")
     # The versions, and the facts themselves, come from the same decoded records.
     messages = common.observations(spark, tables_dir, extra=True).filter("city_id is not null").withColumnRenamed("offset_seconds", "utc_offset").checkpoint()
     published = ("publish_time", "topic", "partition", "offset")
     reports = first_by(messages, ["city_id", "time"], published, ["topic", *ATTRIBUTES, *MEASURES], last=True).checkpoint()
-    put(city_versions(reports.select("city_id", "time", *ATTRIBUTES)), "cities")
+    versions = put(city_versions(reports.select("city_id", "time", *ATTRIBUTES)), "cities").select("city_id", "valid_from", "valid_to", "utc_offset")
 
     links = history_city_links(spark, tables_dir).select(*STORED_CITY, "city_id")
     history = read_table(spark, tables_dir, "weather_history", "id", *STORED_CITY, "time", *MEASURES).join(links, list(STORED_CITY)).checkpoint()
@@ -61,7 +63,6 @@ def build_warehouse(spark: SparkSession, tables_dir: str, root: str) -> DataFram
     # "message" comes after "history" in order and so wins.
     facts = first_by(stored.unionByName(fresh), ["city_id", "time"], ["source"], [*MEASURES, "source"], last=True)
 
-    versions = spark.read.parquet(f"{root}/cities").select("city_id", "valid_from", "valid_to", "utc_offset")
     first = versions.groupBy("city_id").agg(F.min("valid_from").alias("first"))
     spans = versions.join(first, "city_id").withColumn("begins", F.when(F.col("valid_from") > F.col("first"), F.col("valid_from")))
     # Versions of a city neither overlap nor leave gaps, so a fact finds one at most.
@@ -69,8 +70,7 @@ def build_warehouse(spark: SparkSession, tables_dir: str, root: str) -> DataFram
     valid = (F.col("f.city_id") == F.col("v.city_id")) & (F.coalesce("v.begins", "f.time") <= F.col("f.time")) & (F.col("f.time") < F.coalesce("v.valid_to", F.expr("f.time + INTERVAL 1 SECOND")))
     local = micros_to_ntz(ntz_micros(F.col("f.time")) + F.col("v.utc_offset") * F.lit(1_000_000).cast("bigint"))
     placed = f.join(v, valid, "left").select("f.city_id", "f.time", F.col("v.valid_from").alias("version_from"), ntz_date(local).alias("local_date"), *MEASURES, "source")
-    put(placed, "facts")
-    return spark.read.parquet(f"{root}/facts")
+    return put(placed, "facts")
 
 
 def warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:

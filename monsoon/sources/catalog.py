@@ -29,7 +29,7 @@ def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_catalog_json(catalog: DataFrame, path: str) -> None:
-    """Write ``catalog(city_id, name, country, coord, ...)`` to the folder ``path``
+    """Write ``catalog(city_id, name, country, coord, ...)`` to the new folder ``path``
     as one file with one JSON array, a line for each city.
 
     A JSON array is one document, so one task writes it, line by line."""
@@ -39,4 +39,4 @@ def write_catalog_json(catalog: DataFrame, path: str) -> None:
     lines = catalog.select(F.lit(1).alias("part"), "city_id", F.concat(F.when(F.col("city_id") == first, "").otherwise(","), city).alias("value"))
     ends = catalog.sparkSession.createDataFrame([(0, None, "["), (2, None, "]")], lines.schema)
     whole = lines.unionByName(ends).coalesce(1).sortWithinPartitions("part", "city_id")
-    whole.select("value").write.mode("overwrite").text(path)
+    whole.select("value").write.text(path)

@@ -17,6 +17,7 @@ The same layout holds the quarantine of rejected records.
 
 from __future__ import annotations
 
+import uuid
 import zlib
 
 from pyspark.errors import AnalysisException
@@ -162,30 +163,39 @@ def write_bucket_versions(df: DataFrame, path: str, version: int, buckets: list[
 # beside the old one and then names it in the ledger.  Readers see the old rows
 # until the new ones are complete, and a failed rewrite changes nothing.
 
-SNAPSHOT_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+SNAPSHOT_SCHEMA = "version bigint, folder string"
 
 
-def snapshot_version(spark: SparkSession, path: str) -> int | None:
-    """Number of the newest complete snapshot, None when there is none."""
+def _newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
     try:
-        return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{path}/_snapshots").agg(F.max("version")).first()[0]
+        ledger = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{path}/_snapshots")
     except AnalysisException:
         return None
+    newest = ledger.agg(F.max(F.struct("version", "folder"))).first()[0]
+    return newest and (newest["version"], newest["folder"])
+
+
+def snapshot_version(spark: SparkSession, path: str) -> int | None:
+    """Number of the newest complete snapshot, None when there is none."""
+    newest = _newest_snapshot(spark, path)
+    return newest and newest[0]
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the newest snapshot of the table at ``path``."""
-    version = snapshot_version(spark, path)
-    if version is None:
+    newest = _newest_snapshot(spark, path)
+    if newest is None:
         raise TableMissing(f"{path} holds no table")
-    return spark.read.parquet(f"{path}/snapshot-{version}")
+    return spark.read.parquet(f"{path}/{newest[1]}")
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` by ``df``, which may be read from it; returns the stored rows."""
+    """Replace the table at ``path`` by ``df``, which may be read from it; returns
+    the stored rows.  Nothing is overwritten, not even what a failed run left."""
     spark = df.sparkSession
-    last = snapshot_version(spark, path)
-    version = 0 if last is None else last + 1
-    df.write.mode("overwrite").parquet(f"{path}/snapshot-{version}")
-    spark.createDataFrame([(version,)], SNAPSHOT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_snapshots")
-    return spark.read.parquet(f"{path}/snapshot-{version}")
+    newest = _newest_snapshot(spark, path)
+    version = newest[0] + 1 if newest else 0
+    folder = f"snapshot-{version}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{path}/{folder}")
+    spark.createDataFrame([(version, folder)], SNAPSHOT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_snapshots")
+    return spark.read.parquet(f"{path}/{folder}")

@@ -11,6 +11,7 @@ from monsoon.plans.profile import offset_segments
 from monsoon.plans.warehouse import build_warehouse
 from monsoon.session import new_work_dir
 from monsoon.sources.catalog import read_catalog_json
+from monsoon.sources.targets import read_snapshot
 
 REGIONS = [("VN", "Vietnam", "southeast_asia"), ("JP", "Japan", "east_asia")]
 
@@ -81,5 +82,5 @@ def test_facts_name_the_city_version_of_their_time(spark):
         (day(1), day(5, 20), date(2026, 3, 1), 20.0, "history"), (day(5, 20), day(5, 20), date(2026, 3, 6), 27.0, "message"),
         (day(6), day(5, 20), date(2026, 3, 6), 21.0, "history"), (day(8), day(8), date(2026, 3, 8), 27.0, "message"),
     ]
-    assert [r["city_name"] for r in spark.read.parquet(f"{root}/unlinked").collect()] == ["Atlantis"]
-    assert spark.read.parquet(f"{root}/cities").count() == 2
+    assert [r["city_name"] for r in read_snapshot(spark, f"{root}/unlinked").collect()] == ["Atlantis"]
+    assert read_snapshot(spark, f"{root}/cities").count() == 2
