@@ -11,7 +11,7 @@ from monsoon.plans.extract import extract_messages, run_batch_extract
 from monsoon.session import new_work_dir
 from monsoon.sources import targets
 from monsoon.sources.tables import read_table
-from monsoon.sources.topics import publish_to_log, read_log
+from monsoon.sources.topics import read_log
 from tests.conftest import assert_same_rows
 
 
