@@ -3,11 +3,13 @@
 The region table (``country_code, country_name, topic``) is configuration:
 a handful of rows that does not grow with the data.  Jobs turn it into a
 map literal so the lookup stays inside whole-stage code generation instead
-of becoming a join; the row count is checked before it is collected.
+of becoming a join.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +37,8 @@ DEFAULT_REGIONS = (
 
 REGION_SCHEMA = "country_code string, country_name string, topic string"
 
-# A region table is configuration; refuse to inline anything larger.
-MAX_REGION_ROWS = 10_000
+# A map of more codes than there are countries goes into the plan as one constant.
+INLINE_CODES = 1_000
 
 
 def default_regions(spark: SparkSession) -> DataFrame:
@@ -45,16 +47,15 @@ def default_regions(spark: SparkSession) -> DataFrame:
 
 
 def collect_regions(regions: DataFrame) -> list[tuple[str, str, str]]:
-    """Rows of a region table, after checking that it is configuration-sized."""
-    rows = regions.select("country_code", "country_name", "topic").limit(MAX_REGION_ROWS + 1).collect()
-    if len(rows) > MAX_REGION_ROWS:
-        raise ValueError(f"region table has more than {MAX_REGION_ROWS} rows; it is not configuration")
-    return [(r[0], r[1], r[2]) for r in rows]
+    """Rows of a region table: one per country code."""
+    return [tuple(r) for r in regions.select("country_code", "country_name", "topic").collect()]
 
 
 def _map_literal(pairs: dict[str, str]) -> Column:
     if not pairs:
         return F.create_map().cast("map<string,string>")
+    if len(pairs) > INLINE_CODES:
+        return F.from_json(F.lit(json.dumps(pairs)), "map<string,string>")
     args = []
     for k, v in pairs.items():
         args += [F.lit(k), F.lit(v)]

@@ -23,7 +23,7 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_rows(spark: SparkSession, tables_dir: str) -> list[tuple[str, str, str]]:
-    """The region table's rows (size-checked configuration)."""
+    """The region table's rows (configuration: one per country)."""
     return collect_regions(read_table(spark, tables_dir, "region_codes"))
 
 

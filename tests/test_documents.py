@@ -122,3 +122,10 @@ def test_only_complete_documents_and_real_numbers_are_read(spark):
         assert row["main"]["temp"] != row["main"]["temp"]
     assert got[7]["wind"]["speed"] == float("inf")
     assert got[8]["main"]["temp"] is None and got[8]["wind"]["speed"] == float("-inf")
+
+
+def test_many_region_codes(spark):
+    rows = [(f"code {i}", f'name "{i}"', "east_asia") for i in range(10_001)]
+    df = spark.createDataFrame([("code 7",), ("code 10000",), ("VN",), (None,)], "c string")
+    got = [r[0] for r in df.select(country_name(F.col("c"), name_map(rows))).collect()]
+    assert got == ['name "7"', 'name "10000"', "VN", None]
