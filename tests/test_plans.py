@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from monsoon.plans import analytics, catalog, extract, feed, history, loads, reconcile
+from monsoon.plans import analytics, catalog, extract, feed, history, loads, reconcile, streams
 
 
 def plan_of(df) -> str:
@@ -40,7 +40,7 @@ JOBS = [
     analytics.hourly_city_stats, analytics.coverage_by_country, analytics.hottest_cities_daily,
     analytics.temperature_change, analytics.rolling_24h_temperature, analytics.reporting_sessions,
     analytics.hourly_temperature_grid, analytics.out_of_order_observations, analytics.temperature_anomalies,
-    analytics.city_temperature_trend, history.history_upsert, history.current_weather_upsert, history.missing_reports,
+    analytics.city_temperature_trend, history.history_upsert, streams.current_weather_upsert, history.missing_reports,
     extract.fetch_outcome_summary, extract.extract_messages, loads.surrogate_ids, catalog.catalog_place_clusters,
     reconcile.station_drift, reconcile.fetch_feed_reconciliation,
 ]

@@ -78,7 +78,12 @@ def test_tables_are_written_by_all_tasks(spark, small):
     routes = etl.routes_under(root)
     etl.create_targets(spark, routes)
     decoded = common.decoded(spark, small, keep_raw=True).repartition(8)
-    etl.load_batch(decoded.filter(F.col("topic") == routes[1].topic), 0, routes[1])
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # a batch this small would go to one task
+    spark.conf.set(merging, "false")
+    try:
+        etl.load_batch(decoded.filter(F.col("topic") == routes[1].topic), 0, routes[1])
+    finally:
+        spark.conf.unset(merging)
     folder = os.path.join(routes[1].table, "data", "batch_id=0")
     assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) > 2
 
