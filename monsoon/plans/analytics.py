@@ -202,12 +202,13 @@ def heavy_hitter_cities(spark: SparkSession, tables_dir: str, share: float = 0.0
 
 def rolling_24h_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing 24-hour observation count and mean temperature per city."""
-    d = common.deduplicated(spark, tables_dir)
+    d = common.deduplicated(spark, tables_dir).select(*CITY_KEY, "time", "temperature")
+    t = finite("temperature")
     out = trailing_window(
         d, CITY_KEY, "time", DAY_MICROS,
-        {"window_observations": F.count(F.lit(1)), "rolling_avg_temperature": F.avg(finite("temperature"))},
+        sums={"window_observations": F.lit(1), "_total": t, "_known": F.when(t.isNotNull(), 1)},
     )
-    return out.select(*CITY_KEY, "time", "window_observations", "rolling_avg_temperature")
+    return out.select(*CITY_KEY, "time", "window_observations", (F.col("_total") / F.col("_known")).alias("rolling_avg_temperature"))
 
 
 def temperature_change(spark: SparkSession, tables_dir: str) -> DataFrame:

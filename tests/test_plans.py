@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from monsoon.plans import analytics, catalog, extract, feed, history, loads, reconcile, streams
@@ -35,6 +37,14 @@ def test_scans_read_only_needed_columns(spark, small):
     assert "ReadSchema: struct<city_id:bigint,name:string,country:string>" in plan
 
 
+def test_rolling_mean_keeps_running_totals(spark, small):
+    """A frame with a moving start is read again for every row, which is
+    quadratic in the observations a city delivers in a day."""
+    plan = plan_of(analytics.rolling_24h_temperature(spark, small))
+    starts = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", plan)
+    assert starts and set(starts) == {"unboundedpreceding$()"}
+
+
 JOBS = [
     feed.decode_messages, feed.dedup_observations, feed.observations_with_coordinates, feed.region_mismatch,
     analytics.hourly_city_stats, analytics.coverage_by_country, analytics.hottest_cities_daily,

@@ -109,6 +109,21 @@ def test_trailing_window_matches_brute_force(obs):
             assert _same(avg_t, sum(temps) / len(temps) if temps else None)
 
 
+def test_trailing_sums_match_brute_force_with_equal_times(spark):
+    rnd = random.Random(5)
+    # Whole hours over four days, so times repeat and fall on both ends of a window.
+    rows = [(i, rnd.choice(["hot", "hot", "a"]), T0 + timedelta(hours=rnd.randrange(96)), rnd.choice([None, 1.5, 2.0, -4.0])) for i in range(300)]
+    df = spark.createDataFrame(rows, "seq int, city string, time timestamp_ntz, v double")
+    out = trailing_window(df, ["city"], "time", 24 * HOUR_MICROS, sums={"n": F.lit(1), "total": F.col("v")})
+    assert out.columns == ["seq", "city", "time", "v", "n", "total"]
+    got = {r["seq"]: (r["n"], r["total"]) for r in out.collect()}
+    assert len(got) == len(rows)
+    for seq, city, t, _ in rows:
+        win = [r[3] for r in rows if r[1] == city and t - timedelta(hours=24) < r[2] <= t]
+        known = [v for v in win if v is not None]
+        assert got[seq] == (len(win), sum(known) if known else None)
+
+
 def test_time_bucket_is_whole_days(spark):
     df = spark.createDataFrame([(datetime(1970, 1, 2, 0, 0),), (datetime(1969, 12, 31, 23, 59),)], "t timestamp_ntz")
     assert [r[0] for r in df.select(time_bucket(F.col("t"))).collect()] == [1, -1]
