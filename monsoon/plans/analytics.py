@@ -203,10 +203,11 @@ def heavy_hitter_cities(spark: SparkSession, tables_dir: str, share: float = 0.0
 def rolling_24h_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing 24-hour observation count and mean temperature per city."""
     d = common.deduplicated(spark, tables_dir).select(*CITY_KEY, "time", "temperature")
-    t = finite("temperature")
+    # Temperatures have two places; whole hundredths add up exactly in any order.
+    hundredths = F.rint(finite("temperature") * 100)
     out = trailing_window(
         d, CITY_KEY, "time", DAY_MICROS,
-        sums={"window_observations": F.lit(1), "_total": t, "_known": F.when(t.isNotNull(), 1)},
+        sums={"window_observations": F.lit(1), "_total": hundredths, "_known": F.when(hundredths.isNotNull(), 100)},
     )
     return out.select(*CITY_KEY, "time", "window_observations", (F.col("_total") / F.col("_known")).alias("rolling_avg_temperature"))
 
