weather_etl: cache a batch without the text of its valid rows

Symptom: Each micro-batch is cached and then read four times (counts, id buckets, stored rows, quarantine), and the cache holds the whole JSON text of every row.
Evidence: Only the quarantine stores the text, yet for 540,000 messages the four passes read 1,327 MB from the cache in a local run with an event log.
Fix: The text is kept in the cached batch for rejected rows only. Tables and quarantine are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 458 -> 439 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 13.90 -> 1.80 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 45 -> 45 MB; at 6 GB of input CPU 1634 -> 1147 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 75.39 -> 10.87 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 204 -> 204 MB; with hot keys, at 1 GB of input CPU 442 -> 402 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 13.90 -> 1.80 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 45 -> 45 MB.

@@ -108,7 +108,8 @@ def load_batch(decoded: DataFrame, batch_id: int, route: Route, replace: bool =
     Returns the number of stored and quarantined rows."""
     spark = decoded.sparkSession
     targets.require_table(spark, route.table)
-    batch = decoded.persist()
+    # Only the quarantine stores the text, so valid rows are cached without it.
+    batch = decoded.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw"))).persist()
     try:
         counts = {bool(k): int(v) for k, v in batch.groupBy(F.col("reason").isNull()).count().collect()}
         stored, rejected = counts.get(True, 0), counts.get(False, 0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import tempfile
 
 import pytest
@@ -73,6 +74,29 @@ def test_empty_batch_leaves_target_untouched(spark, small):
     assert not os.path.exists(os.path.join(routes[0].table, "data"))
 
 
+def test_only_rejected_rows_are_cached_with_their_text(spark, monkeypatch):
+    # Documents made up for the test: a long valid one that comes twice, and three that are refused.
+    valid = '{"name":"Osaka","sys":{"country":"JP"},"dt":1700000000,"main":{"temp":290.0},"note":"' + secrets.token_hex(200_000) + '"}'
+    texts = [valid, valid, None, "", '{"name":']
+    rows = [(None if t is None else bytearray(t.encode()), "east_asia", 0, max(i, 1), None) for i, t in enumerate(texts)]
+    records = spark.createDataFrame(rows, "value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    route = etl.routes_under(_scratch())[1]
+    etl.create_targets(spark, [route])
+    cached = lambda: sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    before, during, run = cached(), [], etl.in_parallel
+
+    def observed(writes):
+        during.append(cached() - before)
+        return run(writes)
+
+    monkeypatch.setattr(etl, "in_parallel", observed)
+    assert etl.load_batch(decode_records(records, [], keep_raw=True), 0, route) == {"stored": 2, "rejected": 3}
+    assert during[0] < len(valid)
+    quarantined = etl.read_quarantine(spark, [route]).orderBy("offset").select("offset", "reason", "raw").collect()
+    assert [tuple(r) for r in quarantined] == [(i, "null_city_name", texts[i]) for i in (2, 3, 4)]
+    assert [r["city_name"] for r in etl.read_targets(spark, [route]).collect()] == ["Osaka", "Osaka"]
+
+
 def test_tables_are_written_by_all_tasks(spark, small):
     root = _scratch()
     routes = etl.routes_under(root)
