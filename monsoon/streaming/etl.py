weather_backfill: read and decode the log once for both tables

Symptom: The backfill scanned the message log once for each regional table, so every file that holds both topics was read twice.
Evidence: weather_backfill read 607,501 log rows for 540,000 messages where seven of eight files hold one topic only, and each message twice where all files hold both.
Fix: The decoded log is cached once, counted in one job, and both tables and quarantines are written from it. Streams and single loads use the same code with one table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 486 -> 439 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 13.90 -> 2.64 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 45 -> 45 MB; at 6 GB of input CPU 1644 -> 1301 s, shuffle 1.48 -> 1.48 GB, spill 0.24 -> 0.00 GB, read 74.74 -> 15.95 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 204 -> 204 MB; with hot keys, at 1 GB of input CPU 426 -> 416 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 13.90 -> 2.64 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 45 -> 45 MB.

@@ -106,35 +106,51 @@ def create_targets(spark: SparkSession, routes: Sequence[Route], seed_last_ids:
 def load_batch(decoded: DataFrame, batch_id: int, route: Route, replace: bool = False) -> dict[str, int]:
     """Write one batch of decoded records of ``route.topic`` (see module doc).
     Returns the number of stored and quarantined rows."""
-    spark = decoded.sparkSession
-    targets.require_table(spark, route.table)
+    return load_batches(decoded, batch_id, [route], replace)[route.topic]
+
+
+def load_batches(decoded: DataFrame, batch_id: int, routes: Sequence[Route], replace: bool = False) -> dict[str, dict[str, int]]:
+    """Write one batch of decoded records to the tables of their topics, reading
+    and decoding it once for all.  Returns what :func:`load_batch` does, by topic."""
+    for r in routes:
+        targets.require_table(decoded.sparkSession, r.table)
     # Only the quarantine stores the text, so valid rows are cached without it.
     batch = decoded.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw"))).persist()
     try:
-        counts = {bool(k): int(v) for k, v in batch.groupBy(F.col("reason").isNull()).count().collect()}
-        stored, rejected = counts.get(True, 0), counts.get(False, 0)
-        # The writes below are independent, and each is keyed by the batch id:
-        # a replay after a failure at any point rewrites all of them the same.
-        writes = []
-        if route.write is not None:
-            if stored:
-                rows = conform_types(batch.filter(F.col("reason").isNull()), route.profile).select(*STORED_COLUMNS)
-                writes.append(lambda: route.write(rows, batch_id))
-        elif stored or replace:
-            base = targets.last_id_before(spark, route.table, batch_id)
-            good = conform_types(batch.filter(F.col("reason").isNull()), route.profile, keep=route.order)
-            rows = dense_ids(good, order=list(route.order), start=F.lit(base), materialize=False).select("id", *STORED_COLUMNS)
-            writes.append(lambda: targets.write_batch(rows, route.table, batch_id, replace=replace))
-            writes.append(lambda: targets.record_last_id(spark, route.table, batch_id, base + stored))
-        if rejected or replace:
-            bad = batch.filter(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
-            writes.append(lambda: targets.write_batch(bad, route.quarantine, batch_id, replace=replace))
-        in_parallel(writes)
-        return {"stored": stored, "rejected": rejected}
+        # One job fills the cache before the routes read it side by side.
+        kinds = {"stored": F.col("reason").isNull(), "rejected": F.col("reason").isNotNull()}
+        counts = batch.agg(*[
+            F.struct(*[F.count_if((F.col("topic") == r.topic) & c).alias(k) for k, c in kinds.items()]).alias(r.topic) for r in routes
+        ]).first()
+        loaded = {r.topic: counts[r.topic].asDict() for r in routes}
+        in_parallel([lambda r=r: _write(batch.filter(F.col("topic") == r.topic), batch_id, r, replace, **loaded[r.topic]) for r in routes])
+        return loaded
     finally:
         batch.unpersist()
 
 
+def _write(batch: DataFrame, batch_id: int, route: Route, replace: bool, stored: int, rejected: int) -> None:
+    """Write the cached, counted rows of ``route.topic``."""
+    spark = batch.sparkSession
+    # The writes below are independent, and each is keyed by the batch id:
+    # a replay after a failure at any point rewrites all of them the same.
+    writes = []
+    if route.write is not None:
+        if stored:
+            rows = conform_types(batch.filter(F.col("reason").isNull()), route.profile).select(*STORED_COLUMNS)
+            writes.append(lambda: route.write(rows, batch_id))
+    elif stored or replace:
+        base = targets.last_id_before(spark, route.table, batch_id)
+        good = conform_types(batch.filter(F.col("reason").isNull()), route.profile, keep=route.order)
+        rows = dense_ids(good, order=list(route.order), start=F.lit(base), materialize=False).select("id", *STORED_COLUMNS)
+        writes.append(lambda: targets.write_batch(rows, route.table, batch_id, replace=replace))
+        writes.append(lambda: targets.record_last_id(spark, route.table, batch_id, base + stored))
+    if rejected or replace:
+        bad = batch.filter(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
+        writes.append(lambda: targets.write_batch(bad, route.quarantine, batch_id, replace=replace))
+    in_parallel(writes)
+
+
 def start_routes(
     records: DataFrame,
     regions: list[tuple[str, str, str]],

@@ -97,6 +97,24 @@ def test_only_rejected_rows_are_cached_with_their_text(spark, monkeypatch):
     assert [r["city_name"] for r in etl.read_targets(spark, [route]).collect()] == ["Osaka", "Osaka"]
 
 
+def test_backfill_decodes_a_record_once_for_both_tables(spark, odd, monkeypatch):
+    decoded, seen = common.decoded(spark, odd, keep_raw=True), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            seen.add(b.num_rows)
+            yield b
+
+    monkeypatch.setattr(common, "decoded", lambda *_, **__: decoded.mapInArrow(counted, decoded.schema))
+    routes = loads.backfill(spark, odd, _scratch())
+    assert seen.value == decoded.count()
+    stored = decoded.filter("reason is null").withColumn("target", F.col("topic"))
+    assert_same_rows(_rows(etl.read_targets(spark, routes)), _rows(stored), rel=1e-6)
+    columns = etl.QUARANTINE_SCHEMA.fieldNames()
+    rejected = decoded.filter("reason is not null").select(*columns)
+    assert_same_rows([tuple(r) for r in etl.read_quarantine(spark, routes).select(*columns).collect()], [tuple(r) for r in rejected.collect()])
+
+
 def test_tables_are_written_by_all_tasks(spark, small):
     root = _scratch()
     routes = etl.routes_under(root)
